@@ -1,0 +1,19 @@
+"""Helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logpulse.sources.workspace import checkpoint_root
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Materialize a derived table in the checkpoint folder (cutting its
+    lineage) and mark it for broadcast when it holds at most ``max_rows``
+    rows; beyond that it stays a normal, shuffled join side."""
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -9,6 +9,7 @@ from logpulse.functions.lines import (
     content_size,
     day_of_week,
     decode_utf8,
+    event_time,
     host,
     log_date,
     log_hour,
@@ -18,6 +19,7 @@ from logpulse.functions.lines import (
     request_endpoint,
     request_method,
     request_protocol,
+    seconds_text,
     status,
     strip,
     timestamp,
@@ -28,6 +30,7 @@ __all__ = [
     "content_size",
     "day_of_week",
     "decode_utf8",
+    "event_time",
     "host",
     "log_date",
     "log_hour",
@@ -37,6 +40,7 @@ __all__ = [
     "request_endpoint",
     "request_method",
     "request_protocol",
+    "seconds_text",
     "status",
     "strip",
     "timestamp",

@@ -135,6 +135,26 @@ def log_seconds(ts: Column | str) -> Column:
     return F.when(day.isNotNull(), F.unix_date(day).cast("bigint") * 86400 + clock)
 
 
+def event_time(ts: Column | str) -> Column:
+    """A valid log time as a TIMESTAMP whose UTC reading is the wall-clock
+    time as written, for watermarks and time windows (which need TIMESTAMP).
+    Windows over it fall on wall-clock boundaries whatever the session zone;
+    format them back with :func:`seconds_text`."""
+    return F.timestamp_seconds(log_seconds(ts))
+
+
+def seconds_text(seconds: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00:00 as 'yyyy-MM-dd HH:mm:ss' text,
+    without any zone conversion."""
+    s = _col(seconds)
+    day = F.date_from_unix_date(F.floor(s / 86400).cast("int"))
+    clock = F.pmod(s, F.lit(86400))
+    return F.concat(
+        day.cast("string"),
+        F.format_string(" %02d:%02d:%02d", F.floor(clock / 3600), F.floor(F.pmod(clock, F.lit(3600)) / 60), F.pmod(clock, F.lit(60))),
+    )
+
+
 def log_date(ts: Column | str) -> Column:
     """Calendar date written in the first ten characters of the log time."""
     return F.try_to_date(F.substring(_col(ts), 1, 10), "yyyy-MM-dd")

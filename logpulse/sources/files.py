@@ -25,8 +25,12 @@ REPORT2_SCHEMA = T.StructType(
     [T.StructField("day_of_week", T.StringType()), T.StructField("count", T.LongType())]
 )
 
-# CSV options that round-trip any text: RFC 4180 quoting, '' kept apart from NULL.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": ""}
+# CSV options that round-trip any text: RFC 4180 quoting (a quote is
+# escaped by doubling it); '' is written as "" and NULL as an empty field.
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Reading keeps a quoted "" as '' (only a NUL field would read as NULL;
+# an unquoted empty field is NULL) and allows line breaks inside quotes.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -99,7 +103,7 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT1_SCHEMA) -> DataFrame:
     """Read a report written by :func:`write_report_csv`."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
 
 
 def table_bytes(spark: SparkSession, path: str) -> int:

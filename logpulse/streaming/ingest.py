@@ -40,8 +40,10 @@ def start_ingest(
 
     Decodes, unpacks, parses and gates every message (``parse_messages``);
     stateless, one stage, no shuffle. With ``processing_time=None`` the query
-    processes everything available and then stops by itself."""
-    return _start(parse_messages(messages), table_path, checkpoint_path, processing_time, query_name)
+    processes everything available and then stops by itself. Each trigger's
+    progress reports the rows it appended under ``observedMetrics.ingest``."""
+    rows = parse_messages(messages).observe("ingest", F.count(F.lit(1)).alias("rows"))
+    return _start(rows, table_path, checkpoint_path, processing_time, query_name)
 
 
 def start_dedup_ingest(

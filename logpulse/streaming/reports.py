@@ -88,14 +88,14 @@ def start_hourly_counts_with_watermark(
     """Hourly request counts appended once per closed window; lines later
     than ``lateness`` behind the latest log time seen are dropped. State
     holds only the open windows."""
-    rows = parse_messages(messages).select(LF.log_time("timestamp").alias("t"))
+    rows = parse_messages(messages).select(LF.event_time("timestamp").alias("t"))
     counts = (
         rows.withWatermark("t", lateness)
         .groupBy(F.window("t", "1 hour"))
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(
-            F.date_format(F.col("window.start"), "yyyy-MM-dd HH:mm:ss").alias("window_start"),
-            F.date_format(F.col("window.end"), "yyyy-MM-dd HH:mm:ss").alias("window_end"),
+            LF.seconds_text(F.unix_seconds(F.col("window.start"))).alias("window_start"),
+            LF.seconds_text(F.unix_seconds(F.col("window.end"))).alias("window_end"),
             "requests",
         )
     )
@@ -120,22 +120,17 @@ def start_host_sessions(
     """Host visits closed after ``gap`` of idle log time, appended once the
     watermark (``lateness`` behind the latest log time) passes their end."""
     rows = parse_messages(messages).where(F.col("host") != "").select(
-        "host", "endpoint", LF.log_time("timestamp").alias("t")
+        "host", "timestamp", LF.event_time("timestamp").alias("t")
     )
     sessions = (
         rows.withWatermark("t", lateness)
         .groupBy("host", F.session_window("t", gap).alias("session"))
         .agg(
-            F.min("t").alias("first_t"),
-            F.max("t").alias("last_t"),
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
             F.count(F.lit(1)).alias("requests"),
         )
-        .select(
-            "host",
-            F.date_format("first_t", "yyyy-MM-dd HH:mm:ss").alias("session_start"),
-            F.date_format("last_t", "yyyy-MM-dd HH:mm:ss").alias("session_end"),
-            "requests",
-        )
+        .select("host", "session_start", "session_end", "requests")
     )
     writer = (
         sessions.writeStream.outputMode("append")

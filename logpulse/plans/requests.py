@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import analytics, quality, reports
+from logpulse.operators import analytics, clusters, forecast, graph, quality, reports
 from logpulse.plans.common import request_log
 
 # Report order of weekdays, for the reference SQL.
@@ -315,3 +315,18 @@ f AS (SELECT host, min(log_date) AS first_date FROM p GROUP BY host)
 SELECT log_date, count(*) AS hosts, count(*) FILTER (WHERE log_date = first_date) AS new_hosts
 FROM p JOIN f USING (host) GROUP BY log_date
 """
+
+
+def endpoint_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of endpoints over transitions within host visits."""
+    return graph.endpoint_rank(request_log(spark, tables_dir), 1800)
+
+
+def host_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts grouped by request mix with k-means."""
+    return clusters.host_clusters(request_log(spark, tables_dir))
+
+
+def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests and 404s forecast for the week after the log span."""
+    return forecast.weekly_forecast(request_log(spark, tables_dir))

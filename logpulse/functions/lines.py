@@ -24,6 +24,12 @@ FIRST_TOKEN_PATTERN = r"^(\S+)\s"
 TIMESTAMP_PATTERN = r"\[(\d{4}-\d{2}-\d{2}\s\d{2}:\d{2}:\d{2})\]"
 # Quoted request: method, one white space, endpoint, optional white space, optional protocol.
 REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
+# The same match as one group (the text between the quotes) ...
+REQUEST_TEXT_PATTERN = r"\"(\S+\s\S+\s*\S*)\""
+# ... and the three groups of that text, anchored at both ends. The line is
+# scanned once; backtracking visits the same paths, so the groups are those
+# of REQUEST_PATTERN.
+REQUEST_PARTS_PATTERN = r"^(\S+)\s(\S+)\s*(\S*)\z"
 # Exactly three digits with white space on both sides.
 STATUS_PATTERN = r"\s(\d{3})\s"
 # Digits after white space that end the line.
@@ -62,19 +68,28 @@ def timestamp(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), TIMESTAMP_PATTERN, 1)
 
 
+def request_text(line: Column | str) -> Column:
+    """Text between the quotes of the first quoted request, or ''."""
+    return F.regexp_extract(_col(line), REQUEST_TEXT_PATTERN, 1)
+
+
+def _request_part(line: Column | str, group: int) -> Column:
+    return F.regexp_extract(request_text(line), REQUEST_PARTS_PATTERN, group)
+
+
 def request_method(line: Column | str) -> Column:
     """First token of the first quoted request, or ''."""
-    return F.regexp_extract(_col(line), REQUEST_PATTERN, 1)
+    return _request_part(line, 1)
 
 
 def request_endpoint(line: Column | str) -> Column:
     """Second token of the first quoted request, verbatim, or ''."""
-    return F.regexp_extract(_col(line), REQUEST_PATTERN, 2)
+    return _request_part(line, 2)
 
 
 def request_protocol(line: Column | str) -> Column:
     """Optional third token of the first quoted request, or ''."""
-    return F.regexp_extract(_col(line), REQUEST_PATTERN, 3)
+    return _request_part(line, 3)
 
 
 def status(line: Column | str) -> Column:

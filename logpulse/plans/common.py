@@ -9,14 +9,25 @@ from logpulse.sources.topics import normalize_messages
 from logpulse.sources.workspace import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the session has cores
+    (a few large files) over all cores before CPU-heavy parsing. Inputs
+    already split into at least that many partitions are left alone, so a
+    large table is never shuffled for this."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log lines: line_id, file_name, line_no, line."""
-    return spark.read.parquet(table_path(tables_dir, "access_lines"))
+    return spread(spark.read.parquet(table_path(tables_dir, "access_lines")))
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic rows with the reader's column layout."""
-    return normalize_messages(spark.read.parquet(table_path(tables_dir, "log_messages")))
+    return spread(normalize_messages(spark.read.parquet(table_path(tables_dir, "log_messages"))))
 
 
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:

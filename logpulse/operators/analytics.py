@@ -136,18 +136,19 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("c"))
         .withColumn("b", F.shiftright("v", shift))
     )
-    out = []
-    for p in percents:
-        part = fine.where(F.col("b") == F.col(f"bucket_{p}"))
-        wb = Window.partitionBy(group_col).orderBy("v").rowsBetween(*_UNBOUNDED_TO_CURRENT)
-        part = part.withColumn("cum", F.col(f"before_{p}") + F.sum("c").over(wb))
-        out.append(
-            part.where(F.col("cum") >= F.col(f"rank_{p}")).groupBy(group_col).agg(F.min("v").alias(f"p{p}"))
-        )
-    result = out[0]
-    for other in out[1:]:
-        result = result.join(other, group_col)
-    return result
+    # Running counts inside each target bucket (at most 2^shift values).
+    within = Window.partitionBy(group_col, "b").orderBy("v").rowsBetween(*_UNBOUNDED_TO_CURRENT)
+    fine = fine.withColumn("cum", F.sum("c").over(within))
+    picks = [
+        F.min(
+            F.when(
+                (F.col("b") == F.col(f"bucket_{p}")) & (F.col(f"before_{p}") + F.col("cum") >= F.col(f"rank_{p}")),
+                F.col("v"),
+            )
+        ).alias(f"p{p}")
+        for p in percents
+    ]
+    return fine.groupBy(group_col).agg(*picks)
 
 
 def content_size_quantiles(requests: DataFrame) -> DataFrame:

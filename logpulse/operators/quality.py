@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse import functions as LF
-from logpulse.operators.common import bounded_broadcast
 from logpulse.operators.parsing import parse_lines, strip_lines
 from logpulse.schema import REQUEST_COLUMNS, TIME_FORMAT
 
@@ -79,7 +78,9 @@ def late_lines_per_file(lines: DataFrame, chunk_lines: int = 1 << 20) -> DataFra
 
     Files are cut into chunks of ``chunk_lines`` line numbers so that no task
     holds a whole file: the running maximum runs per chunk, and the maximum
-    of all earlier chunks comes from a small per-chunk table."""
+    of all earlier chunks comes from a small per-chunk table. The parse runs
+    twice (once for the per-chunk maxima), which is cheaper than shuffling
+    the parsed lines twice."""
     parsed = parse_lines(strip_lines(lines.select("file_name", "line_no", "line")), keep=["file_name", "line_no"])
     dated = parsed.where(F.col("day_of_week").isNotNull()).select(
         "file_name",
@@ -89,9 +90,10 @@ def late_lines_per_file(lines: DataFrame, chunk_lines: int = 1 << 20) -> DataFra
     )
     chunk_max = dated.groupBy("file_name", "chunk").agg(F.max("t").alias("chunk_max"))
     earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (file, chunk). The rows below are already hash-partitioned
+    # by (file, chunk) for their window, so joining this small table moves
+    # only the small table (adaptive execution broadcasts it when it is small).
     prior = chunk_max.select("file_name", "chunk", F.max("chunk_max").over(earlier).alias("prior_max"))
-    # One row per (file, chunk): at most files + lines / chunk_lines rows.
-    prior = bounded_broadcast(prior, 2_000_000)
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     running = dated.withColumn("prev_max", F.max("t").over(in_chunk)).join(prior, ["file_name", "chunk"])
     latest_before = F.greatest("prev_max", "prior_max")

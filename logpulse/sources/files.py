@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logpulse.operators.common import bounded_broadcast
 from logpulse.schema import REQUEST_SCHEMA
 
 # Above this many file splits, line numbering joins the split offsets by a
@@ -62,8 +63,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "_first_row",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
     )
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    # One row per file split: checkpointed once, broadcast when its row
+    # count is within bounds, so the lines themselves are never shuffled.
+    splits = bounded_broadcast(splits, MAX_BROADCAST_SPLITS)
     numbered = raw.join(splits, ["file_path", "_block"])
     line_no = F.col("_lines_before") + (F.col("_row") - F.col("_first_row")) + 1
     extra = [c for c in raw.columns if c not in ("line", "file_path", "_block", "_row")]

@@ -17,21 +17,31 @@ from logpulse import functions as LF
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 
 
+def _host_times(requests: DataFrame) -> DataFrame:
+    """Rows with a non-empty host and a valid log time, as (host, t, ...)
+    with t in seconds."""
+    return (
+        requests.where(F.col("host") != "")
+        .withColumn("t", LF.log_seconds("timestamp"))
+        .where(F.col("t").isNotNull())
+    )
+
+
 def session_starts(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Map each (host, timestamp) of rows with a non-empty host to the start
-    time (in seconds) of its visit: a visit is a maximal run of a host's
-    times in which each time is at most ``gap_seconds`` after the previous.
+    """Map each (host, t) of rows with a non-empty host to the start time
+    ``session_t`` (seconds) of its visit: a visit is a maximal run of a
+    host's times in which each time is at most ``gap_seconds`` after the
+    previous one.
 
-    Works on distinct (host, time) pairs cut into buckets of ``gap_seconds``:
+    Works on distinct (host, t) pairs cut into buckets of ``gap_seconds``:
     a visit can continue only from the adjacent bucket, so each bucket is
     sessionized on its own and the buckets of a host are chained on a small
-    per-bucket summary (one row per host and active bucket)."""
+    per-bucket summary (one row per host and active bucket). Both uses of
+    the bucketed times read the same exchange."""
     times = (
-        requests.where((F.col("host") != "") & F.col("timestamp").isNotNull())
-        .select("host", "timestamp")
+        _host_times(requests)
+        .select("host", "t")
         .distinct()
-        .withColumn("t", LF.log_seconds("timestamp"))
-        .where(F.col("t").isNotNull())
         .withColumn("bucket", F.floor(F.col("t") / gap_seconds))
     )
     in_bucket = Window.partitionBy("host", "bucket").orderBy("t")
@@ -42,7 +52,7 @@ def session_starts(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "local_start", F.last("inner_start", ignorenulls=True).over(in_bucket.rowsBetween(*_UNBOUNDED_TO_CURRENT))
     )
     summary = times.groupBy("host", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner")
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("local_start").alias("last_inner")
     )
     chain = Window.partitionBy("host").orderBy("bucket")
     continues = F.coalesce(
@@ -58,26 +68,28 @@ def session_starts(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "host", "bucket", F.when(F.col("continues"), carried).otherwise(F.col("first_t")).alias("bucket_start")
     )
     return times.join(summary, ["host", "bucket"]).select(
-        "host", "timestamp", F.coalesce("local_start", "bucket_start").alias("session_t")
+        "host", "t", F.coalesce("local_start", "bucket_start").alias("session_t")
     )
 
 
 def host_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per host visit: first and last log time, requests and
-    distinct endpoints. Rows are pre-counted per (host, time, endpoint)
-    before they meet the session map."""
-    rows = (
-        requests.where((F.col("host") != "") & F.col("timestamp").isNotNull())
-        .groupBy("host", "timestamp", "endpoint")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    sessions = rows.join(session_starts(requests, gap_seconds), ["host", "timestamp"])
-    return sessions.groupBy("host", "session_t").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
+    distinct endpoints. Rows are pre-counted per (host, t, endpoint) before
+    they meet the session map."""
+    rows = _host_times(requests).groupBy("host", "t", "endpoint").agg(F.count(F.lit(1)).alias("n"))
+    sessions = rows.join(session_starts(requests, gap_seconds), ["host", "t"])
+    visits = sessions.groupBy("host", "session_t").agg(
+        F.max("t").alias("last_t"),
         F.sum("n").alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"),
-    ).drop("session_t")
+    )
+    return visits.select(
+        "host",
+        LF.seconds_text("session_t").alias("session_start"),
+        LF.seconds_text("last_t").alias("session_end"),
+        "requests",
+        "endpoints",
+    )
 
 
 def new_hosts_per_day(requests: DataFrame) -> DataFrame:

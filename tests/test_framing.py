@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators import framing
 from logpulse.plans import messages as message_jobs
-from tests import reference
+from tests import plain_rules
 from tests.conftest import canon
 
 MESSAGE_DDL = "key binary, value binary, topic string, partition int, offset long"
@@ -105,19 +105,19 @@ def test_message_jobs_match_python(spark, data_root, folder):
     got = {(r[0], r[1], r[2]): r[3] for r in message_jobs.decode_messages(spark, tables).collect()}
     assert got == decoded
 
-    pieces = [(r["topic"], r["partition"], r["offset"], i, p) for r in rows for i, p in enumerate(reference.unpack(r["value"]))]
+    pieces = [(r["topic"], r["partition"], r["offset"], i, p) for r in rows for i, p in enumerate(plain_rules.unpack(r["value"]))]
     assert canon(message_jobs.unpack_lines(spark, tables).collect()) == canon(pieces)
 
-    parsed = [reference.parse(p) for r in rows for p in reference.unpack(r["value"])]
+    parsed = [plain_rules.parse(p) for r in rows for p in plain_rules.unpack(r["value"])]
     expected = [p for p in parsed if p[7] is not None]
     assert canon(message_jobs.parse_messages(spark, tables).collect()) == canon(expected)
 
     distinct = {r["value"] for r in rows if r["value"] is not None}
-    once = [reference.parse(p) for v in distinct for p in reference.unpack(v)]
+    once = [plain_rules.parse(p) for v in distinct for p in plain_rules.unpack(v)]
     assert canon(message_jobs.dedup_redelivered_messages(spark, tables).collect()) == canon([p for p in once if p[7]])
 
     marker = [
-        (r["topic"], r["partition"], r["offset"], len(reference.unpack(r["value"])),
+        (r["topic"], r["partition"], r["offset"], len(plain_rules.unpack(r["value"])),
          None if r["value"] is None else len(r["value"]), r["key"] == b"Stop" and r["value"] == b"Bye....")
         for r in rows
     ]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from logpulse.operators.parsing import drop_undated, parse_lines, strip_lines
 from logpulse.schema import REQUEST_COLUMNS
-from tests import reference
+from tests import plain_rules
 
 BASE = '10.0.0.1 - - [2024-01-07 10:00:00] "GET /a HTTP/1.1" 200 512'
 BASE_ROW = ("10.0.0.1", "2024-01-07 10:00:00", "GET", "/a", "HTTP/1.1", 200, 512, "Sun")
@@ -71,7 +71,7 @@ def test_edge_cases(spark, ansi):
             assert got[i][7] is None, name
         else:
             assert got[i] == expected, name
-        assert got[i] == reference.parse(line), name
+        assert got[i] == plain_rules.parse(line), name
 
 
 def test_strip_unicode_spaces(spark):
@@ -88,10 +88,10 @@ _alphabet = st.sampled_from(
 
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(_alphabet, max_size=30).map("".join), min_size=1, max_size=20))
-def test_parse_never_fails_and_matches_reference(spark, lines):
+def test_parse_never_fails_and_matches_plain_rules(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
     got = {r["line_id"]: tuple(r)[1:] for r in parse_lines(df, keep=["line_id"]).collect()}
     for i, line in enumerate(lines):
-        assert got[i] == reference.parse(line)
+        assert got[i] == plain_rules.parse(line)
     stripped = [r["line"] for r in strip_lines(df).orderBy("line_id").collect()]
-    assert stripped == [reference.strip(s) for s in lines]
+    assert stripped == [plain_rules.strip(s) for s in lines]

@@ -74,12 +74,15 @@ def running_404_counts(spark: SparkSession, message_folder: str, work_dir: str)
     return reports.by_weekday_order(spark.read.parquet(out).select("day_of_week", "count"))
 
 
-def running_top_endpoint(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
+def running_top_endpoint(
+    spark: SparkSession, message_folder: str, work_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Report 1 kept current over the message stream; the final report."""
     out = f"{work_dir}/report"
-    source = read_message_stream(spark, message_folder)
+    source = read_message_stream(spark, message_folder, files_per_trigger)
     ingest.drain(running.start_top_endpoint(source, out, f"{work_dir}/checkpoint"))
-    return reports.by_weekday_order(spark.read.parquet(out).select("day_of_week", "endpoint", "count"))
+    leaders = running.latest_leaders(spark, out)
+    return reports.by_weekday_order(leaders.select("day_of_week", "endpoint", "count"))
 
 
 def running_hourly_counts(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:

@@ -53,14 +53,40 @@ def start_status_counts(
 def start_top_endpoint(
     messages: DataFrame, out_path: str, checkpoint_path: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Running report 1: counts per (weekday, endpoint) in state; each
-    trigger keeps the leading endpoint per weekday."""
+    """Running report 1. Counts per (weekday, endpoint) live in state; each
+    trigger sees only the pairs whose counts changed (update mode).
+
+    Counts only grow, so a pair that did not change cannot overtake the
+    previous leader: the new leaders are the best of the previous leaders
+    and the changed pairs. Each trigger writes its leaders to
+    ``<out_path>/batch=<id>``, reading those of the trigger before; a
+    replayed trigger rewrites the same folder. The work per trigger is
+    proportional to the changed pairs, not to the whole state."""
     counts = reports.endpoint_counts(parse_messages(messages))
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return reports.top_per_group(batch, ["day_of_week"], "endpoint", 1)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        candidates = changed.select("day_of_week", "endpoint", "count")
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{out_path}/batch={batch_id - 1}")
+            candidates = candidates.unionByName(previous)
+        leaders = reports.top_per_group(candidates, ["day_of_week"], "endpoint", 1)
+        leaders.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start_report(counts, out_path, checkpoint_path, finish, processing_time)
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def latest_leaders(spark, out_path: str) -> DataFrame:
+    """The leaders written by the last trigger of :func:`start_top_endpoint`."""
+    versions = spark.read.parquet(out_path)
+    last = versions.agg(F.max("batch")).scalar()
+    return versions.where(F.col("batch") == last).drop("batch")
 
 
 def start_hourly_counts(

@@ -101,3 +101,16 @@ def test_log_folder_ingest_and_progress(spark, scratch):
     _write_files(messages, f"{scratch}/in", 3)
     progress = streams.ingest_progress(spark, f"{scratch}/in", f"{scratch}/progress").collect()
     assert sum(r["rows"] for r in progress) == progress[0]["table_rows"] == framing.parse_messages(messages).count()
+
+
+def test_running_top_endpoint_merges_leaders_across_triggers_and_restarts(spark, scratch):
+    messages = _messages(spark, LINES, 3, copies=1)
+    _write_files(messages.where(F.col("offset") < 20), f"{scratch}/in", 4)
+    streams.running_top_endpoint(spark, f"{scratch}/in", f"{scratch}/rtop", files_per_trigger=1)
+    _write_files(messages.where(F.col("offset") >= 20), f"{scratch}/in", 3)
+    top = streams.running_top_endpoint(spark, f"{scratch}/in", f"{scratch}/rtop", files_per_trigger=1)
+    batch = framing.parse_messages(messages)
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_endpoint_by_weekday(batch).collect()]
+    import os
+
+    assert len([d for d in os.listdir(f"{scratch}/rtop/report") if d.startswith("batch=")]) >= 5

@@ -330,3 +330,25 @@ def host_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly requests and 404s forecast for the week after the log span."""
     return forecast.weekly_forecast(request_log(spark, tables_dir))
+
+
+VALIDATE_REQUEST_TABLE_SQL = """
+WITH v AS (
+  SELECT *,
+         coalesce(regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                  AND CAST(substr(timestamp, 12, 2) AS INTEGER) < 24
+                  AND CAST(substr(timestamp, 18, 2) AS INTEGER) < 60, false) AS valid_time
+  FROM request_log
+)
+SELECT 'null_string' AS rule,
+       count(*) FILTER (WHERE host IS NULL OR timestamp IS NULL OR method IS NULL OR endpoint IS NULL
+                        OR protocol IS NULL OR day_of_week IS NULL) AS violations FROM v
+UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE NOT valid_time) FROM v
+UNION ALL SELECT 'weekday_mismatch', count(*) FILTER (
+  WHERE valid_time AND day_of_week IS DISTINCT FROM strftime(CAST(timestamp AS TIMESTAMP), '%a')) FROM v
+UNION ALL SELECT 'bad_host', count(*) FILTER (
+  WHERE NOT coalesce(host = '' OR regexp_full_match(host, '[^\\t\\n\\x0B\\f\\r ]+\\.[^\\t\\n\\x0B\\f\\r ]{2,}'), false)) FROM v
+UNION ALL SELECT 'status_range', count(*) FILTER (WHERE status IS NOT NULL AND (status < 0 OR status > 999)) FROM v
+UNION ALL SELECT 'negative_size', count(*) FILTER (WHERE content_size < 0) FROM v
+"""

@@ -225,8 +225,8 @@ def hourly_status_spikes(requests: DataFrame, code: int = 404, sigmas: float = 3
     filled = span.join(hourly, "hour_start", "left").select(
         "hour_start", F.coalesce("hits", F.lit(0)).alias("hits")
     )
-    mean = filled.agg(F.avg("hits")).scalar()
-    sd = filled.agg(F.stddev_pop("hits")).scalar()
+    stats = filled.agg(F.struct(F.avg("hits").alias("mean"), F.stddev_pop("hits").alias("sd"))).scalar()
+    mean, sd = stats["mean"], stats["sd"]
     return filled.where(F.col("hits") > mean + sd * F.lit(sigmas)).select(
         "hour_start",
         F.col("hits").cast("bigint").alias("not_found"),

@@ -72,20 +72,6 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "line", *extra)
 
 
-def write_text_files(lines: DataFrame, root: str, file_col: str = "file_name", line_sep: str = "\n") -> None:
-    """Write one text file per ``file_col`` value under ``root`` (as a
-    ``file_col=<value>`` folder), lines in ``line_no`` order."""
-    (
-        lines.repartition(file_col)
-        .sortWithinPartitions(file_col, "line_no")
-        .select(file_col, "line")
-        .write.mode("errorifexists")
-        .option("lineSep", line_sep)
-        .partitionBy(file_col)
-        .text(root)
-    )
-
-
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Open the stored request table with the fixed request schema."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.schema import MESSAGE_SCHEMA
+from logpulse.schema import END_MARKER_KEY, END_MARKER_VALUE, MESSAGE_SCHEMA
 
 
 def kafka_source_options(
@@ -44,10 +44,17 @@ def kafka_sink_options(broker: str, topic: str) -> dict[str, str]:
 
 
 def publish(messages: DataFrame, broker: str, topic: str) -> None:
-    """Send ``key, value`` rows to a topic. All messages of one file are
-    sent by one task in ``msg_no`` order, so its end marker follows its data."""
-    ordered = messages.repartition("file_name").sortWithinPartitions("file_name", "msg_no")
-    ordered.select("key", "value").write.format("kafka").options(**kafka_sink_options(broker, topic)).save()
+    """Send ``file_name, msg_no, key, value`` rows to a topic.
+
+    Data messages (all but the end markers) are sent in parallel by every
+    task; the end markers follow in a second write that starts only after
+    the first has finished, so each file's marker comes after all of its
+    data without funnelling a file through one task."""
+    marker = (F.col("key") == F.lit(END_MARKER_KEY)) & (F.col("value") == F.lit(END_MARKER_VALUE))
+    is_marker = F.coalesce(marker, F.lit(False))
+    sink = kafka_sink_options(broker, topic)
+    messages.where(~is_marker).select("key", "value").write.format("kafka").options(**sink).save()
+    messages.where(is_marker).select("key", "value").write.format("kafka").options(**sink).save()
 
 
 def read_message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

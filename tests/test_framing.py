@@ -42,6 +42,7 @@ def test_end_marker_only_message_gives_no_requests(spark):
 
 
 def test_separator_inside_line_and_null_payload(spark):
+    # Made-up log line for the test.
     base = '10.0.0.1 - - [2024-01-07 10:00:00] "GET /a HTTP/1.1" 200 512'
     inner = base.replace("/a ", "/a || ")
     rows = [
@@ -68,6 +69,7 @@ def test_separator_inside_line_and_null_payload(spark):
 
 
 def test_decoding_replaces_bad_bytes_like_python(spark):
+    # Deliberately corrupted UTF-8, made up for the test.
     values = [b"a\xe9b", b"\xe2\x82", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xafA", b"ok \xe9t\xe9 || x"]
     df = spark.createDataFrame([(None, v, "t", 0, i) for i, v in enumerate(values)], MESSAGE_DDL)
     got = {r["offset"]: r["text"] for r in framing.decode_messages(df).collect()}

@@ -10,6 +10,7 @@ from logpulse.operators.parsing import drop_undated, parse_lines, strip_lines
 from logpulse.schema import REQUEST_COLUMNS
 from tests import plain_rules
 
+# Made-up log line for the tests (private address, invented path).
 BASE = '10.0.0.1 - - [2024-01-07 10:00:00] "GET /a HTTP/1.1" 200 512'
 BASE_ROW = ("10.0.0.1", "2024-01-07 10:00:00", "GET", "/a", "HTTP/1.1", 200, 512, "Sun")
 

@@ -7,6 +7,7 @@ from logpulse.schema import REQUEST_SCHEMA, WEEKDAYS
 
 
 def _requests(spark, rows):
+    """Made-up request rows for the tests."""
     full = [(h, t, "GET", e, "HTTP/1.1", s, 10, d) for (h, t, e, s, d) in rows]
     return spark.createDataFrame(full, REQUEST_SCHEMA)
 

@@ -9,6 +9,7 @@ from logpulse.plans import streams
 from logpulse.schema import MESSAGE_SCHEMA
 from tests.conftest import canon
 
+# Made-up log lines for the tests (private addresses, invented paths).
 LINES = [
     '10.0.0.%d - - [2024-01-%02d %02d:10:00] "GET /p%d HTTP/1.1" %d %d' % (i % 7, 1 + i % 9, i % 24, i % 5, 404 if i % 4 == 0 else 200, i)
     for i in range(120)

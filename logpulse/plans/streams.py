@@ -71,7 +71,7 @@ def running_404_counts(spark: SparkSession, message_folder: str, work_dir: str)
     out = f"{work_dir}/report"
     source = read_message_stream(spark, message_folder)
     ingest.drain(running.start_status_counts(source, out, f"{work_dir}/checkpoint"))
-    return reports.by_weekday_order(spark.read.parquet(out).select("day_of_week", "count"))
+    return reports.by_weekday_order(running.latest_report(spark, out).select("day_of_week", "count"))
 
 
 def running_top_endpoint(
@@ -81,7 +81,7 @@ def running_top_endpoint(
     out = f"{work_dir}/report"
     source = read_message_stream(spark, message_folder, files_per_trigger)
     ingest.drain(running.start_top_endpoint(source, out, f"{work_dir}/checkpoint"))
-    leaders = running.latest_leaders(spark, out)
+    leaders = running.latest_report(spark, out)
     return reports.by_weekday_order(leaders.select("day_of_week", "endpoint", "count"))
 
 
@@ -91,7 +91,7 @@ def running_hourly_counts(spark: SparkSession, message_folder: str, work_dir: st
     out = f"{work_dir}/report"
     source = read_message_stream(spark, message_folder)
     ingest.drain(running.start_hourly_counts(source, out, f"{work_dir}/checkpoint"))
-    return spark.read.parquet(out).select("window_start", "requests")
+    return running.latest_report(spark, out).select("window_start", "requests")
 
 
 def closed_hourly_counts(spark: SparkSession, message_folder: str, work_dir: str, lateness: str = "2 hours") -> DataFrame:

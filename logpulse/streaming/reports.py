@@ -1,9 +1,10 @@
 """Reports kept current while a message stream is consumed.
 
 Counts live in the query's state store and are checkpointed with it, so a
-restart continues them. Each trigger rewrites the small report from the
-complete result; replaying a trigger after a failure writes the same
-report again.
+restart continues them. Each trigger writes its report to its own folder
+``<out_path>/batch=<id>``; replaying a trigger after a failure rewrites
+that folder with the same content, and :func:`latest_report` reads the
+newest one.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def _start_report(
     finish: Callable[[DataFrame], DataFrame],
     processing_time: str | None,
 ) -> StreamingQuery:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(out_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -82,8 +83,8 @@ def start_top_endpoint(
     return writer.start()
 
 
-def latest_leaders(spark, out_path: str) -> DataFrame:
-    """The leaders written by the last trigger of :func:`start_top_endpoint`."""
+def latest_report(spark, out_path: str) -> DataFrame:
+    """The report written by the last trigger of a running report."""
     versions = spark.read.parquet(out_path)
     last = versions.agg(F.max("batch")).scalar()
     return versions.where(F.col("batch") == last).drop("batch")

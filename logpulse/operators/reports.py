@@ -198,3 +198,15 @@ def error_rate_by_endpoint(requests: DataFrame, min_requests: int = 100) -> Data
         (F.col("client_errors") / F.col("requests")).alias("client_rate"),
         (F.col("server_errors") / F.col("requests")).alias("server_rate"),
     )
+
+
+def weekday_hour_traffic(requests: DataFrame) -> DataFrame:
+    """Requests, 404s and 5xx per (weekday, hour of day), pooled over all
+    weeks: the traffic heat map used to plan capacity and alert windows."""
+    st = F.col("status")
+    hour = F.substring("timestamp", 12, 2).try_cast("int")
+    return requests.groupBy("day_of_week", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(st == 404, 1)).alias("not_found"),
+        F.count(F.when((st >= 500) & (st <= 599), 1)).alias("errors"),
+    )

@@ -352,3 +352,16 @@ UNION ALL SELECT 'bad_host', count(*) FILTER (
 UNION ALL SELECT 'status_range', count(*) FILTER (WHERE status IS NOT NULL AND (status < 0 OR status > 999)) FROM v
 UNION ALL SELECT 'negative_size', count(*) FILTER (WHERE content_size < 0) FROM v
 """
+
+
+def weekday_hour_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, 404s and 5xx per weekday and hour of day."""
+    return reports.weekday_hour_traffic(request_log(spark, tables_dir))
+
+
+WEEKDAY_HOUR_TRAFFIC_SQL = """
+SELECT day_of_week, TRY_CAST(substr(timestamp, 12, 2) AS INTEGER) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
+FROM request_log GROUP BY 1, 2
+"""

@@ -54,3 +54,17 @@ def test_report_plans_prune_and_push_down(spark, sf001):
     for report in (reports.top_endpoint_by_weekday(df), reports.status_counts_by_weekday(df)):
         text = report._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_ingest_plan_is_one_codegen_stage_without_python(spark, sf001):
+    from logpulse.operators.parsing import ingest_lines
+    from logpulse.plans.common import access_lines
+
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    plan = ingest_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan
+    assert "Exchange" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
+    spread_plan = access_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in spread_plan

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logpulse.operators import parsing, quality, reports
 from logpulse.plans.common import access_lines

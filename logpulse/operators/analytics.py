@@ -13,37 +13,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse import functions as LF
+from logpulse.sources.workspace import checkpoint_root
 
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 
 
-def _host_times(requests: DataFrame) -> DataFrame:
-    """Rows with a non-empty host and a valid log time, as (host, t, ...)
-    with t in seconds."""
-    return (
-        requests.where(F.col("host") != "")
+def host_rows(requests: DataFrame) -> DataFrame:
+    """Rows with a non-empty host and a valid log time, counted per
+    (host, timestamp, endpoint): ``host, endpoint, n`` and ``t``, the log
+    time in seconds.
+
+    The result is checkpointed to the shared folder. Jobs read it several
+    times (distinct times, the session map, the join back); without the
+    cut, the optimizer infers ``t IS NOT NULL`` from those joins and pushes
+    it below the aggregation, converting every raw row's time once per
+    branch. The checkpoint also bounds the lineage if executors are lost."""
+    checkpoint_root(requests.sparkSession)
+    rows = (
+        requests.where((F.col("host") != "") & F.col("timestamp").isNotNull())
+        .groupBy("host", "timestamp", "endpoint")
+        .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("t", LF.log_seconds("timestamp"))
         .where(F.col("t").isNotNull())
+        .drop("timestamp")
     )
+    return rows.checkpoint(eager=True)
 
 
-def session_starts(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Map each (host, t) of rows with a non-empty host to the start time
+def session_starts(rows: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Map each (host, t) of :func:`host_rows` to the start time
     ``session_t`` (seconds) of its visit: a visit is a maximal run of a
     host's times in which each time is at most ``gap_seconds`` after the
     previous one.
 
     Works on distinct (host, t) pairs cut into buckets of ``gap_seconds``:
     a visit can continue only from the adjacent bucket, so each bucket is
-    sessionized on its own and the buckets of a host are chained on a small
-    per-bucket summary (one row per host and active bucket). Both uses of
-    the bucketed times read the same exchange."""
-    times = (
-        _host_times(requests)
-        .select("host", "t")
-        .distinct()
-        .withColumn("bucket", F.floor(F.col("t") / gap_seconds))
-    )
+    sessionized on its own (at most ``gap_seconds`` distinct times per
+    window partition) and the buckets of a host are chained on a small
+    per-bucket summary (one row per host and active bucket)."""
+    times = rows.select("host", "t").distinct().withColumn("bucket", F.floor(F.col("t") / gap_seconds))
     in_bucket = Window.partitionBy("host", "bucket").orderBy("t")
     prev_t = F.lag("t").over(in_bucket)
     times = times.withColumn(
@@ -74,10 +82,10 @@ def session_starts(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def host_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per host visit: first and last log time, requests and
-    distinct endpoints. Rows are pre-counted per (host, t, endpoint) before
-    they meet the session map."""
-    rows = _host_times(requests).groupBy("host", "t", "endpoint").agg(F.count(F.lit(1)).alias("n"))
-    sessions = rows.join(session_starts(requests, gap_seconds), ["host", "t"])
+    distinct endpoints. Rows are collapsed per (host, time, endpoint) once;
+    the session map is built from those and joined back on (host, time)."""
+    rows = host_rows(requests)
+    sessions = rows.join(session_starts(rows, gap_seconds), ["host", "t"])
     visits = sessions.groupBy("host", "session_t").agg(
         F.max("t").alias("last_t"),
         F.sum("n").alias("requests"),

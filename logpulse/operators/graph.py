@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse import functions as LF
+from logpulse.operators.analytics import host_rows
 from logpulse.sources.workspace import checkpoint_root
 
 
 def endpoint_transitions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Weighted edges between endpoints of consecutive rows in host visits;
+    see :func:`transitions_from_rows`."""
+    return transitions_from_rows(host_rows(requests.where(F.col("endpoint") != "")), gap_seconds)
+
+
+def transitions_from_rows(host_counts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Weighted edges (src, dst, weight): consecutive rows of a host visit,
     rows ordered by time then endpoint, repeated rows giving self-edges.
 
-    Rows are first counted per (host, time, endpoint). Inside a bucket of
-    ``gap_seconds`` all consecutive rows belong to one visit; across
+    ``host_counts`` holds rows counted per (host, time, endpoint), as
+    :func:`host_rows` returns them. Inside a bucket of ``gap_seconds`` all consecutive rows belong to one visit; across
     buckets only the last row of the previous bucket and the first row of
     the next can be consecutive, and they are when the gap allows it."""
-    rows = (
-        requests.where((F.col("host") != "") & (F.col("endpoint") != ""))
-        .withColumn("t", LF.log_seconds("timestamp"))
-        .where(F.col("t").isNotNull())
-        .groupBy("host", "t", "endpoint")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bucket", F.floor(F.col("t") / gap_seconds))
-    )
+    rows = host_counts.withColumn("bucket", F.floor(F.col("t") / gap_seconds))
     repeats = rows.where(F.col("n") > 1).select(
         F.col("endpoint").alias("src"), F.col("endpoint").alias("dst"), (F.col("n") - 1).alias("weight")
     )
@@ -119,10 +118,7 @@ def pagerank(
 
 def endpoint_rank(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """PageRank of endpoints over visit transitions: ``endpoint, rank``."""
-    nodes = (
-        requests.where((F.col("host") != "") & (F.col("endpoint") != "") & LF.log_seconds("timestamp").isNotNull())
-        .select(F.col("endpoint").alias("node"))
-        .distinct()
-    )
-    ranks = pagerank(nodes, endpoint_transitions(requests, gap_seconds))
+    rows = host_rows(requests.where(F.col("endpoint") != ""))
+    nodes = rows.select(F.col("endpoint").alias("node")).distinct()
+    ranks = pagerank(nodes, transitions_from_rows(rows, gap_seconds))
     return ranks.select(F.col("node").alias("endpoint"), "rank")

@@ -103,11 +103,13 @@ def host_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def new_hosts_per_day(requests: DataFrame) -> DataFrame:
     """Distinct non-empty hosts per log date and how many appear for the
     first time. The window runs on distinct (host, date) pairs, so a host's
-    partition holds at most one row per date."""
+    partition holds at most one row per date; dates are parsed after the
+    pairs are collapsed."""
     pairs = (
         requests.where(F.col("host") != "")
-        .select("host", LF.log_date("timestamp").alias("log_date"))
+        .select("host", F.substring("timestamp", 1, 10).alias("day"))
         .distinct()
+        .select("host", LF.log_date("day").alias("log_date"))
     )
     first = F.min("log_date").over(Window.partitionBy("host"))
     return (

@@ -163,12 +163,14 @@ def status_class_share_by_weekday(requests: DataFrame) -> DataFrame:
 
 
 def daily_status_counts(requests: DataFrame, code: int = 404) -> DataFrame:
-    """Rows with status ``code`` per calendar date of the log time."""
-    return (
+    """Rows with status ``code`` per calendar date of the log time. Rows are
+    counted per date text first; each distinct date is parsed once."""
+    per_day = (
         with_status(requests, code)
-        .groupBy(LF.log_date("timestamp").alias("log_date"))
+        .groupBy(F.substring("timestamp", 1, 10).alias("day"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    return per_day.groupBy(LF.log_date("day").alias("log_date")).agg(F.sum("count").alias("count"))
 
 
 def hourly_request_counts(requests: DataFrame) -> DataFrame:

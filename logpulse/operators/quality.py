@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logpulse import functions as LF
 from logpulse.operators.parsing import parse_lines, strip_lines
 from logpulse.schema import REQUEST_COLUMNS, TIME_FORMAT
+from logpulse.sources.workspace import checkpoint_root
 
 # A fixed-layout log time: 'yyyy-MM-dd HH:mm:ss' and nothing else.
 _TIME_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
@@ -78,15 +79,20 @@ def late_lines_per_file(lines: DataFrame, chunk_lines: int = 1 << 20) -> DataFra
 
     Files are cut into chunks of ``chunk_lines`` line numbers so that no task
     holds a whole file: the running maximum runs per chunk, and the maximum
-    of all earlier chunks comes from a small per-chunk table. The parse runs
-    twice (once for the per-chunk maxima), which is cheaper than shuffling
-    the parsed lines twice."""
+    of all earlier chunks comes from a small per-chunk table. The parsed
+    (file, line, time) rows are checkpointed once and read by both steps,
+    so no line is parsed twice."""
     parsed = parse_lines(strip_lines(lines.select("file_name", "line_no", "line")), keep=["file_name", "line_no"])
-    dated = parsed.where(F.col("day_of_week").isNotNull()).select(
-        "file_name",
-        "line_no",
-        F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
-        LF.log_seconds("timestamp").alias("t"),
+    checkpoint_root(lines.sparkSession)
+    dated = (
+        parsed.where(F.col("day_of_week").isNotNull())
+        .select(
+            "file_name",
+            "line_no",
+            F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
+            LF.log_seconds("timestamp").alias("t"),
+        )
+        .checkpoint(eager=True)
     )
     chunk_max = dated.groupBy("file_name", "chunk").agg(F.max("t").alias("chunk_max"))
     earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,6 +15,7 @@ from logpulse.functions.lines import (
     log_hour,
     log_seconds,
     log_time,
+    ntz_text,
     request_columns,
     request_endpoint,
     request_method,
@@ -36,6 +37,7 @@ __all__ = [
     "log_hour",
     "log_seconds",
     "log_time",
+    "ntz_text",
     "request_columns",
     "request_endpoint",
     "request_method",

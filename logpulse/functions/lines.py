@@ -170,6 +170,13 @@ def seconds_text(seconds: Column | str) -> Column:
     )
 
 
+def ntz_text(t: Column | str) -> Column:
+    """A TIMESTAMP_NTZ as 'yyyy-MM-dd HH:mm:ss' text (whole seconds). A cast,
+    not date_format: formatting goes through the session time zone and
+    would move wall-clock times that fall into a daylight-saving gap."""
+    return _col(t).cast("string")
+
+
 def log_date(ts: Column | str) -> Column:
     """Calendar date written in the first ten characters of the log time."""
     return F.try_to_date(F.substring(_col(ts), 1, 10), "yyyy-MM-dd")

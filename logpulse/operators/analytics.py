@@ -231,7 +231,7 @@ def hourly_status_spikes(requests: DataFrame, code: int = 404, sigmas: float = 3
     )
     span = bounds.select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h")
-    ).select(F.date_format("h", "yyyy-MM-dd HH:mm:ss").alias("hour_start"))
+    ).select(LF.ntz_text("h").alias("hour_start"))
     filled = span.join(hourly, "hour_start", "left").select(
         "hour_start", F.coalesce("hits", F.lit(0)).alias("hits")
     )

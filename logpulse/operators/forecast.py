@@ -18,7 +18,7 @@ def hourly_history(requests: DataFrame) -> DataFrame:
         F.min("hour_start").try_cast("timestamp_ntz").alias("lo"), F.max("hour_start").try_cast("timestamp_ntz").alias("hi")
     )
     span = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h")).select(
-        F.date_format("h", "yyyy-MM-dd HH:mm:ss").alias("hour_start"), "h"
+        LF.ntz_text("h").alias("hour_start"), "h"
     )
     return span.join(hourly, "hour_start", "left").select(
         "hour_start",
@@ -34,7 +34,7 @@ def weekly_forecast(requests: DataFrame, horizon_hours: int = 168, recent_days:
     The forecast of an hour is the mean of the same hour of the week over
     the history, times the ratio of the last ``recent_days`` days' mean
     hourly volume to the whole history's."""
-    history = hourly_history(requests).withColumn("slot", F.concat(F.date_format("h", "E"), F.hour("h")))
+    history = hourly_history(requests).withColumn("slot", F.concat_ws(" ", F.dayofweek("h"), F.hour("h")))
     profile = history.groupBy("slot").agg(
         F.avg("requests").alias("req_profile"), F.avg("not_found").alias("nf_profile")
     )
@@ -46,10 +46,10 @@ def weekly_forecast(requests: DataFrame, horizon_hours: int = 168, recent_days:
         history.agg(F.max("h").alias("last"))
         .select(F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("ahead"), "last")
         .select(F.expr("last + make_dt_interval(0, ahead, 0, 0)").alias("h"))
-        .withColumn("slot", F.concat(F.date_format("h", "E"), F.hour("h")))
+        .withColumn("slot", F.concat_ws(" ", F.dayofweek("h"), F.hour("h")))
     )
     return future.join(profile, "slot", "left").select(
-        F.date_format("h", "yyyy-MM-dd HH:mm:ss").alias("hour_start"),
+        LF.ntz_text("h").alias("hour_start"),
         (F.coalesce("req_profile", F.lit(0.0)) * F.coalesce(level_req, F.lit(1.0))).alias("requests_forecast"),
         (F.coalesce("nf_profile", F.lit(0.0)) * F.coalesce(level_nf, F.lit(1.0))).alias("not_found_forecast"),
     )

@@ -99,7 +99,7 @@ def start_hourly_counts(
     counts = rows.groupBy(F.window("t", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
 
     def finish(batch: DataFrame) -> DataFrame:
-        start = F.date_format(F.col("window.start"), "yyyy-MM-dd HH:mm:ss")
+        start = LF.ntz_text(F.col("window.start"))
         return batch.select(start.alias("window_start"), "requests")
 
     return _start_report(counts, out_path, checkpoint_path, finish, processing_time)

@@ -68,3 +68,21 @@ def test_ingest_plan_is_one_codegen_stage_without_python(spark, sf001):
     assert "WholeStageCodegen" in plan or "*(" in plan
     spread_plan = access_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in spread_plan
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf001):
+    from logpulse.operators import analytics
+    from logpulse.plans.common import request_log
+
+    base = request_log(spark, sf001)
+    expected = None
+    for parts in (1, 3, 7):
+        df = base.repartition(parts)
+        got = (
+            [tuple(r) for r in reports.top_endpoint_by_weekday(df).collect()],
+            [tuple(r) for r in reports.status_counts_by_weekday(df).collect()],
+            [tuple(r) for r in reports.top_hosts_by_weekday(df).collect()],
+            sorted(tuple(r) for r in analytics.content_size_quantiles(df).collect()),
+        )
+        expected = expected or got
+        assert got == expected

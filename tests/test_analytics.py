@@ -118,3 +118,38 @@ def test_new_hosts_and_share(spark):
     assert got == [("2024-01-07", 1, 1), ("2024-01-08", 2, 1)]
     shares = {(r[0], r[1]): (r[2], r[3]) for r in reports.status_class_share_by_weekday(df).collect()}
     assert shares[("Mon", None)] == (1, 1 / 3) and shares[("Sun", 2)] == (1, 1.0)
+
+
+def test_lateness_with_small_chunks_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for f in ["a.log", "b.log"]:
+        best, late, worst, dated = None, 0, 0, 0
+        for no in range(1, 200):
+            t = 3600 * 24 + no * 60 + rng.choice([0, 0, 0, -7200, -86400 * 2, 3600])
+            line = f'10.0.0.1 - - [{_stamp(t)}] "GET /x HTTP/1.1" 200 1' if no % 13 else "junk"
+            rows.append((len(rows), f, no, line))
+            if no % 13:
+                dated += 1
+                if best is not None and t < best:
+                    late += 1
+                    worst = max(worst, best - t)
+                best = t if best is None else max(best, t)
+        expected[f] = (dated, late, worst)
+    # Made-up log lines; shuffled so that the input order carries no meaning.
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string").repartition(3)
+    for chunk in (1, 7, 64, 1 << 20):
+        got = {r[0]: tuple(r[1:]) for r in quality.late_lines_per_file(df, chunk_lines=chunk).collect()}
+        assert got == expected, chunk
+
+
+def test_exact_quantiles_with_small_buckets(spark):
+    rng = random.Random(12)
+    rows = [("Sun", rng.choice([1, 2, 2, 3, 50, 51, 1000, rng.randint(0, 5000)])) for _ in range(777)]
+    df = spark.createDataFrame(rows, "day_of_week string, content_size int")
+    xs = sorted(v for _, v in rows)
+    want = tuple(xs[math.ceil(q * len(xs) / 100) - 1] for q in (50, 90, 99))
+    for shift in (0, 2, 5, 16):
+        got = analytics.exact_quantiles(df, "day_of_week", "content_size", shift=shift).collect()[0]
+        assert (got["p50"], got["p90"], got["p99"]) == want, shift

@@ -42,7 +42,11 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     in the file: a line's position inside its split comes from the row order
     of the split, and the split's first line number from a running sum of
     line counts over the file's earlier splits. Large files stay split
-    across tasks. A missing path raises an error."""
+    across tasks. A missing path raises an error.
+
+    The split table and the lines come from two scans of the same listing;
+    read a folder that is still being written to through an explicit list
+    of finished files, so that both scans see the same files."""
     text = spark.read.text(path)
     raw = text.select(
         F.col("value").alias("line"),

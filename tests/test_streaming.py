@@ -115,3 +115,58 @@ def test_running_top_endpoint_merges_leaders_across_triggers_and_restarts(spark,
     import os
 
     assert len([d for d in os.listdir(f"{scratch}/rtop/report") if d.startswith("batch=")]) >= 5
+
+
+def _line(host, stamp, path="/w"):
+    # Made-up log line for the test.
+    return f'{host} - - [{stamp}] "GET {path} HTTP/1.1" 200 10'
+
+
+def _message_file(spark, folder, lines, offset):
+    value = " || ".join(lines).encode()
+    spark.createDataFrame([(None, value, "t", 0, offset, None, 0)], MESSAGE_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).parquet(folder)
+
+
+def test_closed_hourly_windows_drop_lines_beyond_the_lateness_limit(spark, scratch):
+    folder = f"{scratch}/in"
+    # Files arrive one at a time; each drain resumes from the checkpoint.
+    # First arrival moves the watermark to 10:05 (12:05 minus two hours).
+    _message_file(spark, folder, [_line("a.ex", "2024-01-01 08:10:00"), _line("a.ex", "2024-01-01 09:20:00"),
+                                  _line("a.ex", "2024-01-01 12:05:00")], 0)
+    streams.closed_hourly_counts(spark, folder, f"{scratch}/work")
+    # Second: 07:30 is behind the watermark and must be dropped; 10:40 and 10:50 are on time.
+    _message_file(spark, folder, [_line("a.ex", "2024-01-01 07:30:00"), _line("a.ex", "2024-01-01 10:40:00"),
+                                  _line("a.ex", "2024-01-01 10:50:00")], 1)
+    streams.closed_hourly_counts(spark, folder, f"{scratch}/work")
+    # Third moves the watermark to 13:30, closing the windows up to 13:00.
+    _message_file(spark, folder, [_line("a.ex", "2024-01-01 15:30:00")], 2)
+    got = {r["window_start"]: r["requests"] for r in streams.closed_hourly_counts(spark, folder, f"{scratch}/work").collect()}
+    assert got == {
+        "2024-01-01 08:00:00": 1,
+        "2024-01-01 09:00:00": 1,
+        "2024-01-01 10:00:00": 2,
+        "2024-01-01 12:00:00": 1,
+    }
+
+
+def test_streaming_sessions_equal_batch_sessions_once_closed(spark, scratch):
+    from logpulse.operators import analytics
+
+    folder = f"{scratch}/in"
+    lines = [_line("a.ex", "2024-01-01 08:00:00"), _line("a.ex", "2024-01-01 08:20:00"),
+             _line("b.ex", "2024-01-01 08:05:00"), _line("a.ex", "2024-01-01 09:30:00")]
+    _message_file(spark, folder, lines, 0)
+    streams.streaming_host_sessions(spark, folder, f"{scratch}/work")
+    # A later arrival moves the watermark to 12:00 and closes the morning visits.
+    _message_file(spark, folder, [_line("b.ex", "2024-01-01 14:00:00")], 1)
+    got = sorted(tuple(r) for r in streams.streaming_host_sessions(spark, folder, f"{scratch}/work").collect())
+    batch = framing.parse_messages(spark.read.parquet(folder))
+    closed = [
+        (r["host"], r["session_start"], r["session_end"], r["requests"])
+        for r in analytics.host_sessions(batch, 1800).collect()
+        if r["session_end"] < "2024-01-01 11:30:00"
+    ]
+    assert got == sorted(closed)
+    assert ("a.ex", "2024-01-01 08:00:00", "2024-01-01 08:20:00", 2) in got

@@ -4,6 +4,10 @@ environment (``spark-submit`` options or ``SparkSession.builder``).
 
 Commands:
 
+* ``publish --logs PATH --batch 1000 (--broker HOST:PORT --topic NAME |
+  --messages PATH)``: the producer. Strip each log file's lines, pack them
+  into messages of ``batch`` lines, add an end marker per file, and send
+  them to a Kafka topic or append them to a folder of message files.
 * ``ingest-files --logs PATH --table PATH``: strip, parse and gate plain-text
   log files and append the rows to a Parquet request table.
 * ``ingest-topic --broker HOST:PORT --topic NAME --table PATH --checkpoint PATH
@@ -20,7 +24,9 @@ import argparse
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from logpulse.operators import framing
 from logpulse.operators.parsing import ingest_lines
 from logpulse.plans.tables import write_reports
 from logpulse.sources import files, topics
@@ -31,6 +37,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logpulse", description="Access-log ingest and reports on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    p = commands.add_parser("publish", help="pack log files into messages and publish them")
+    p.add_argument("--logs", required=True, help="log file, folder or glob")
+    p.add_argument("--batch", type=int, default=1000, help="lines per message")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--broker", help="Kafka bootstrap servers (needs --topic)")
+    target.add_argument("--messages", help="folder of message files to append to")
+    p.add_argument("--topic", default="logs")
+
     p = commands.add_parser("ingest-files", help="batch ingest of plain-text log files")
     p.add_argument("--logs", required=True, help="log file, folder or glob")
     p.add_argument("--table", required=True, help="Parquet request table to append to")
@@ -60,7 +74,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or SparkSession.builder.appName(f"logpulse {args.command}").getOrCreate()
-    if args.command == "ingest-files":
+    if args.command == "publish":
+        lines = files.read_lines(spark, args.logs).withColumnRenamed("file_path", "file_name")
+        data = framing.pack_lines(lines, args.batch).select(
+            "file_name", "msg_no", F.lit(None).cast("binary").alias("key"), "value"
+        )
+        messages = framing.with_end_markers(data)
+        if args.broker:
+            topics.publish(messages, args.broker, args.topic)
+        else:
+            topics.write_message_files(messages, args.messages, args.topic)
+    elif args.command == "ingest-files":
         lines = spark.read.text(args.logs).withColumnRenamed("value", "line")
         files.append_requests(ingest_lines(lines), args.table)
     elif args.command == "ingest-topic":

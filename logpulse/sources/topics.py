@@ -57,6 +57,26 @@ def publish(messages: DataFrame, broker: str, topic: str) -> None:
     messages.where(is_marker).select("key", "value").write.format("kafka").options(**sink).save()
 
 
+def write_message_files(messages: DataFrame, folder: str, topic: str = "logs", partitions: int = 16) -> None:
+    """Append ``file_name, msg_no, key, value`` messages to a folder of
+    Parquet message files with the topic reader's columns, as a broker-less
+    transport for :func:`read_message_stream`. Messages of one file share a
+    partition; offsets are unique but not dense."""
+    (
+        messages.select(
+            "key",
+            "value",
+            F.lit(topic).alias("topic"),
+            F.pmod(F.hash("file_name"), F.lit(partitions)).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+        .write.mode("append")
+        .parquet(folder)
+    )
+
+
 def read_message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet message files dropped into ``folder`` as a stream with
     the declared message schema."""

@@ -39,3 +39,26 @@ def test_ingest_messages_drains_a_folder(spark, scratch):
 def test_unknown_command_is_rejected():
     with pytest.raises(SystemExit):
         main(["nope"])
+
+
+def test_publish_to_message_files_then_consume_equals_batch_ingest(spark, scratch):
+    import os
+
+    from tests.conftest import canon
+
+    os.makedirs(f"{scratch}/logs")
+    # Made-up log lines for the test, with padding the producer strips.
+    for f in range(3):
+        with open(f"{scratch}/logs/access-{f}.log", "w") as fh:
+            for i in range(25):
+                fh.write(f' 10.0.{f}.{i} - - [2024-01-0{1 + i % 7} 10:{i:02d}:00] "GET /p{i % 4} HTTP/1.1" {404 if i % 3 else 200} {i}\t\n')
+            fh.write("Bye....\n\n")
+    main(["publish", "--logs", f"{scratch}/logs", "--batch", "7", "--messages", f"{scratch}/msgs"], spark)
+    msgs = spark.read.parquet(f"{scratch}/msgs")
+    assert msgs.where("key = X'53746F70'").count() == 3
+    assert msgs.count() == 3 * (4 + 1)
+    main(["ingest-messages", "--messages", f"{scratch}/msgs", "--table", f"{scratch}/t", "--checkpoint", f"{scratch}/c"], spark)
+    main(["ingest-files", "--logs", f"{scratch}/logs", "--table", f"{scratch}/b"], spark)
+    streamed = spark.read.parquet(f"{scratch}/t").collect()
+    batch = spark.read.parquet(f"{scratch}/b").collect()
+    assert len(batch) == 75 and canon(streamed) == canon(batch)

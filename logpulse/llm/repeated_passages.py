@@ -234,7 +234,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     which nothing but white space is left. A character that is cut in two goes."""
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return texts.combine(spans, lambda text, own: without(text, merged(own)).decode(errors="ignore"))
+        return texts.combine(spans, lambda text, own: without(text or b"", merged(own)).decode(errors="ignore"))
 
     found = documents.join(find_repeats(documents, length), "doc_id", "left")
     rest = F.pandas_udf(cut, "string").asNondeterministic()(F.col("text").cast("binary"), "spans")

@@ -4,7 +4,8 @@ Documents are sets of word shingles. Equal sets are one from the start. Of the
 rest, only signatures of minwise tokens take part in the search: every tree
 sends a document down a path of selected minwise tokens, and documents at the
 same node are candidates. Small nodes are compared exhaustively; large ones
-branch along further tokens, chosen by the node itself. Independent trees are
+link what resembles a pivot and branch along further tokens for the rest, chosen
+by the node itself. Independent trees are
 repeated so often that a pair at the threshold meets in one with a probability
 above 0.99999.
 
@@ -43,6 +44,10 @@ BRANCH_TOKENS = 2
 #: Share of equal tokens from which a pair is a candidate. Pairs at the
 #: similarity of 0.8 hardly ever fall below it.
 CANDIDATE_SHARE = 0.6
+#: In a large node, sets this close to its pivot are not followed further: by the
+#: triangle inequality all their partners resemble the pivot enough to be linked.
+CLOSE_SHARE = 0.8
+PIVOT_SHARE = 0.5
 #: Documents that are confirmed together, and pivots per large group.
 BLOCK_ROWS = 128
 PIVOTS = 4
@@ -129,23 +134,34 @@ def _candidates(sets: DataFrame) -> DataFrame:
     links = None
     for level in range(LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("rows"), F.min("id").alias("first")).where("rows > 1")
-        shared = cut_lineage(nodes.join(sizes, "node"))
-        alike = _compare(shared.where(f"rows <= {NODE_ROWS}").select("id", "node").join(sets, "id"))
+        sizes = cut_lineage(sizes)
+        small = nodes.join(sizes.where(f"rows <= {NODE_ROWS}"), "node").select("id", "node")
+        alike = _compare(small.join(sets, "id"))
         links = alike if links is None else links.union(alike)
-        large = shared.where(f"rows > {NODE_ROWS}")
-        if large.isEmpty():
+        pivots = sizes.where(f"rows > {NODE_ROWS}")
+        if pivots.isEmpty():
             return links
+        pivots = pivots.join(sets.select(F.col("id").alias("first"), F.col("signature").alias("pivot")), "first")
+        share = F.pandas_udf(_equal_share, "double").asNondeterministic()("signature", "pivot")
+        large = cut_lineage(nodes.join(pivots, "node").join(sets, "id").withColumn("share", share))
+        links = links.union(large.where(f"share >= {PIVOT_SHARE}").select(F.col("id").alias("a"), F.col("first").alias("b")))
+        large = large.where(f"share < {CLOSE_SHARE}")
         if level < LEVELS:
             branches = []
             for branch in range(BRANCHES):
                 at = F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(SIGNATURE - BRANCH_TOKENS + 1)).cast("int") + 1
                 tokens = F.substring(F.col("signature"), at, F.lit(BRANCH_TOKENS))
                 branches.append(F.xxhash64("node", F.lit(branch), tokens))
-            nodes = large.select("id", "node").join(sets, "id").select("id", F.explode(F.array(*branches)).alias("node"))
+            nodes = large.select("id", F.explode(F.array(*branches)).alias("node"))
     # Sets that agree on so many tokens are alike or will be told apart on confirmation.
     return links.union(large.select(F.col("id").alias("a"), F.col("first").alias("b")))
 
 
+def _equal_share(one: pd.Series, other: pd.Series) -> pd.Series:
+    left, right = (np.frombuffer(b"".join(column), np.uint8).reshape(len(one), -1) for column in (one, other))
+    return pd.Series((left == right).mean(axis=1))
+
+
 def _compare(members: DataFrame) -> DataFrame:
     """Compare the signatures of all pairs within each (small) node."""
 

@@ -10,13 +10,15 @@ ranges, because the place of a suffix is part of its key.
 A suffix stands for the stretches that chose it, mostly some 35 of them with
 successive starts. If all their bytes equal an earlier suffix's, they are all
 repeats. Where suffixes share the first token only, as at the ends of a
-passage, or where a range ends, the single stretches are sorted and compared
-in the same way.
+passage, or where a range ends, blocks of a few stretches are sorted and
+compared in the same way, and then, where blocks share only their middle, the
+single stretches.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import cut_lineage
+from logpulse.llm.common import cut_lineage, sample_at_most
 
 LENGTH = 100
 TOKEN = 28
@@ -32,7 +34,15 @@ TOKEN = 28
 PIECE = 1 << 17
 BASE = 0x9E3779B97F4A7C15 | 5
 BYTE_VALUES = np.random.default_rng(23).integers(0, 2**64, 256, np.uint64)
+#: Stands for what lies before and after a text.
+OUTSIDE = np.uint64(0x2545F4914F6CDD1D)
 PLACE_BITS = np.uint64((1 << 18) - 1)
+#: Stretches in a block.
+BLOCK = 8
+#: Documents whose suffixes the splitters are taken from, about, and ranges for
+#: each shuffle partition.
+SAMPLED_DOCUMENTS = 3_000
+RANGES = 8
 
 
 def _powers(base: int) -> np.ndarray:
@@ -46,9 +56,9 @@ class Hasher:
 
     up, down = _powers(BASE), _powers(pow(BASE, -1, 2**64))
 
-    def __init__(self, piece: np.ndarray):
-        self.sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[piece] * self.up[: len(piece)], out=self.sums[1:])
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         values = (self.sums[ends] - self.sums[starts]) * self.down[starts]
@@ -57,13 +67,13 @@ class Hasher:
 
 
 def suffixes(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Leading token, content, and first and last start of the stretches of
-    every suffix that is kept."""
+    """Leading token, content, first and last start of the stretches, and place
+    of every suffix that is kept."""
     data = np.frombuffer(text, np.uint8)
-    found = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    found = []
     for offset in range(0, len(data) - length + 1, PIECE):
         piece = data[offset : offset + PIECE + length - 1]
-        hasher = Hasher(piece)
+        hasher = Hasher(BYTE_VALUES[piece])
         at = np.arange(len(piece) - TOKEN + 1)
         tokens = hasher.of(at, at + TOKEN)
         lowest, width = (tokens & ~PLACE_BITS) | at.astype(np.uint64), 1
@@ -74,19 +84,8 @@ def suffixes(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
         chosen = (lowest & PLACE_BITS).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
         last = np.append(first[1:], len(chosen)) - 1
-        found.append((tokens[chosen[first]], hasher.of(first, last + length), first + offset, last + offset))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
-
-
-def stretches(text: bytes, ranges: list, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two hashes and the start of every stretch that starts in one of the ranges."""
-    data, found = np.frombuffer(text, np.uint8), []
-    for row in ranges:
-        for low in range(row["first"], row["last"] + 1, PIECE):
-            high = min(row["last"] + 1, low + PIECE)
-            at = np.arange(high - low)
-            hasher = Hasher(data[low : high + length - 1])
-            found.append((hasher.of(at, at + length), hasher.of(at, at + TOKEN), at + low))
+        place = chosen[first]
+        found.append((tokens[place], hasher.of(first, last + length), first + offset, last + offset, place + offset))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
@@ -95,110 +94,176 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     that are covered by stretches of ``length`` bytes that also start earlier:
     in a document with a smaller id, or further ahead in the same one.
 
-    Spans may overlap. Documents without any are left out, as are those without
-    an id. Rows that repeat id and text count as one document.
+    Spans may overlap and reach a few bytes over the ends of the text. Documents
+    without any are left out, as are those without an id. Rows that repeat id
+    and text count as one document.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
-    columns = f"token bigint, content bigint, doc_id {kind}, first int, last int"
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                token, content, first, last = suffixes(text, length)
-                yield _rows(token, content, doc_id, first, last)
+    def of_texts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            yield _rows(doc_id, *suffixes(text, length))
 
-    def cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, ranges in zip(batch["doc_id"], batch["text"], batch["ranges"]):
-                content, token, first = stretches(text, ranges, length)
-                yield _rows(content, token, doc_id, first, first)
-
-    compared = cut_lineage(_compare_neighbours(texts.mapInPandas(_packed(cut), columns)))
-    unsure = compared.where("NOT repeated").select("doc_id", F.struct("first", "last").alias("range")).distinct()
-    unsure = unsure.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
-    single = texts.join(unsure, "doc_id").mapInPandas(_packed(cut_ranges), columns)
-    single = cut_lineage(_compare_neighbours(single))
+            found = []
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                for own in places:
+                    start, end = own["first"] - BLOCK, own["last"] + length + BLOCK
+                    part = text[max(start, 0) : end]
+                    found.append((doc_id, own["at"], own["first"], own["last"], len(text), part))
+            yield pd.DataFrame(found, columns=["doc_id", "at", "first", "last", "size", "part"])
+
+    whole = _compare(texts, of_texts)
+    places = whole.where("NOT repeated").select("doc_id", F.struct("at", "first", "last").alias("place"))
+    places = places.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    near = f"doc_id {kind}, at int, first int, last int, size int, part binary"
+    near = cut_lineage(texts.join(places, "doc_id").mapInPandas(surroundings, near))
+    blocks = _compare(near, lambda batch: _in_pieces(batch, _block_rows, length))
+    unsure = blocks.where("NOT repeated").groupBy("doc_id", "at").agg(F.collect_set("first").alias("blocks"))
+    single = _compare(near.join(unsure, ["doc_id", "at"]), lambda batch: _in_pieces(batch, _single_rows, length))
     # At the ends of the ranges, one row per range and end is left to compare.
     earliest = F.min(F.struct("doc_id", "first")).over(Window.partitionBy("token", "content"))
     ends = single.where("NOT repeated").withColumn("earliest", earliest)
     ends = ends.where(F.struct("doc_id", "first") != F.col("earliest")).drop("earliest")
-    repeats = compared.where("repeated").union(single.where("repeated")).union(ends)
+    repeats = whole.where("repeated").union(blocks.where("repeated")).union(single.where("repeated")).union(ends)
     span = F.struct("first", (F.col("last") + length).alias("end"))
     return repeats.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
 
 
-def _rows(token, content, doc_id, first, last) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"token": token.view(np.int64), "content": content.view(np.int64), "doc_id": doc_id, "first": first, "last": last}
-    )
+def _rows(doc_id, token, content, first, last, at) -> pd.DataFrame:
+    token, content = token.view(np.int64), content.view(np.int64)
+    return pd.DataFrame({"token": token, "content": content, "doc_id": doc_id, "first": first, "last": last, "at": at})
+
+
+def _in_pieces(batch: pd.DataFrame, rows_of, length: int) -> Iterator[pd.DataFrame]:
+    """Hash the surroundings of many suffixes at once, each padded to its full width."""
+    held, size = [], 0
+    for row in batch.itertuples(index=False):
+        width = row.last - row.first + length + 2 * BLOCK
+        if held and size + width > PIECE:
+            yield rows_of(held, length)
+            held, size = [], 0
+        held.append((size, row))
+        size += width
+    if held:
+        yield rows_of(held, length)
+
+
+def _hasher(held: list, length: int) -> Hasher:
+    values = []
+    for _, row in held:
+        before = max(0, BLOCK - row.first)
+        after = row.last - row.first + length + 2 * BLOCK - before - len(row.part)
+        own = BYTE_VALUES[np.frombuffer(row.part, np.uint8)]
+        values += [np.full(before, OUTSIDE), own, np.full(after, OUTSIDE)] if before or after else [own]
+    return Hasher(np.concatenate(values))
+
+
+def _block_rows(held: list, length: int) -> pd.DataFrame:
+    """Blocks are counted from the suffix's place, so that equal surroundings
+    are cut alike. Their token is what all stretches of the block share."""
+    starts = [np.arange(row.first - (row.first - row.at) % BLOCK, row.last + 1, BLOCK) for _, row in held]
+    counts = [len(own) for own in starts]
+    first = np.concatenate(starts)
+    shift = np.repeat([offset - row.first + BLOCK for offset, row in held], counts)
+    own, hasher = first + shift, _hasher(held, length)
+    doc_id, at = (np.repeat([getattr(row, name) for _, row in held], counts) for name in ("doc_id", "at"))
+    token, content = hasher.of(own + BLOCK - 1, own + length), hasher.of(own, own + length + BLOCK - 1)
+    return _rows(doc_id, token, content, first, first + BLOCK - 1, at)
+
+
+def _single_rows(held: list, length: int) -> pd.DataFrame:
+    starts = [(np.array(row.blocks)[:, None] + np.arange(BLOCK)).ravel() for _, row in held]
+    starts = [own[(own >= 0) & (own <= row.size - length)] for own, (_, row) in zip(starts, held)]
+    counts = [len(own) for own in starts]
+    first = np.concatenate(starts)
+    own = first + np.repeat([offset - row.first + BLOCK for offset, row in held], counts)
+    hasher = _hasher(held, length)
+    doc_id, at = (np.repeat([getattr(row, name) for _, row in held], counts) for name in ("doc_id", "at"))
+    return _rows(doc_id, hasher.of(own, own + length), hasher.of(own, own + TOKEN), first, first, at)
+
+
+def _compare(source: DataFrame, rows_of) -> DataFrame:
+    """Sort the rows that ``rows_of`` makes of each batch by token, content and
+    place. Return those whose content is also earlier (``repeated``) and, as not
+    repeated, the first of each content whose token has other contents or lies
+    at the end of a range."""
+    keys = ["token", "content", "doc_id", "first"]
+    kind = source.schema["doc_id"].dataType.simpleString()
+    columns = f"token bigint, content bigint, doc_id {kind}, first int, last int, at int"
 
+    def unplaced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from rows_of(batch)
 
-def _packed(cut, rows: int = 20_000):
-    """Join the small tables that ``cut`` yields into larger ones."""
+    sampled = sample_at_most(source, SAMPLED_DOCUMENTS, F.col("doc_id")).mapInPandas(unplaced, columns)
+    sampled = sampled.select(*keys).toPandas().sort_values(keys, ignore_index=True)
+    ranges = RANGES * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = sampled.iloc[np.linspace(0, len(sampled) - 1, min(ranges, len(sampled))).astype(int)]
+    splitters = list(splitters.itertuples(index=False, name=None))
+    tokens = np.array([key[0] for key in splitters], np.int64)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
-        for table in cut(batches):
-            held.append(table)
-            size += len(table)
-            if size >= rows:
+        for rows in unplaced(batches):
+            token = rows["token"].to_numpy()
+            place = np.searchsorted(tokens, token, "right")
+            for row in np.flatnonzero(place != np.searchsorted(tokens, token, "left")).tolist():
+                place[row] = bisect_right(splitters, tuple(rows.iloc[row][keys]))
+            held.append(rows.assign(range=place))
+            size += len(rows)
+            if size > 20_000:
                 yield pd.concat(held, ignore_index=True)
                 held, size = [], 0
-        if size:
+        if held:
             yield pd.concat(held, ignore_index=True)
 
-    return run
-
-
-def _compare_neighbours(rows: DataFrame) -> DataFrame:
-    """Sort by token, content and place, and return the rows whose content is
-    also earlier (``repeated``) and, as not repeated, the first row of each
-    content whose token has other contents or lies at the end of a range."""
-    keys = ["token", "content", "doc_id", "first"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run_first = group_first = None  # first rows of the current content and token
-        waiting = False  # whether group_first is still to be returned
-        for batch in batches:
-            if not len(batch):
-                continue
-            start = run_first is None
-            if not start:
-                batch = pd.concat([group_first, run_first, batch], ignore_index=True)
-            held = 0 if start else 2
-            token, content = batch["token"].to_numpy(), batch["content"].to_numpy()
-            new_group = np.append(True, token[1:] != token[:-1])
-            new_run = new_group | np.append(True, content[1:] != content[:-1])
-            order = np.arange(len(batch))
-            of_run = np.maximum.accumulate(np.where(new_run, order, 0))
-            of_group = np.maximum.accumulate(np.where(new_group, order, 0))
-            doc_id, first = batch["doc_id"].to_numpy(), batch["first"].to_numpy()
-            repeated = (doc_id != doc_id[of_run]) | (first != first[of_run])
-            several = new_run & ~new_group
-            unsure = several.copy()
-            unsure[of_group[several]] = True
-            repeated[:held] = unsure[1:held] = False
-            if start:
-                unsure[0] = True
-            else:
-                unsure[0] &= waiting
-            yield batch[repeated | unsure].assign(repeated=repeated[repeated | unsure])
-            last = of_group[-1]
-            waiting = not unsure[last] and (waiting or last >= held)
-            group_first, run_first = batch.iloc[[last]], batch.iloc[[of_run[-1]]]
-        if waiting:
-            yield group_first.assign(repeated=False)
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(run, f"{columns}, repeated boolean")
-
-
-def merged(spans) -> list[tuple[int, int]]:
-    """Overlapping and touching spans as one."""
+    rows = source.mapInPandas(placed, f"{columns}, range int").repartition("range")
+    compared = rows.sortWithinPartitions("range", *keys).mapInPandas(_neighbours, f"{columns}, repeated boolean")
+    return cut_lineage(compared)
+
+
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    run_first = group_first = None  # first rows of the current content and token
+    waiting = False  # whether group_first is still to be returned
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = 0 if run_first is None else 2
+        if held:
+            batch = pd.concat([group_first, run_first, batch], ignore_index=True)
+        token, content, part = (batch[name].to_numpy() for name in ("token", "content", "range"))
+        new_part = np.append(True, part[1:] != part[:-1])
+        new_group = new_part | np.append(True, token[1:] != token[:-1])
+        new_run = new_group | np.append(True, content[1:] != content[:-1])
+        order = np.arange(len(batch))
+        of_run = np.maximum.accumulate(np.where(new_run, order, 0))
+        of_group = np.maximum.accumulate(np.where(new_group, order, 0))
+        doc_id, first = batch["doc_id"].to_numpy(), batch["first"].to_numpy()
+        repeated = (doc_id != doc_id[of_run]) | (first != first[of_run])
+        unsure = new_run & ~new_group
+        unsure[of_group[unsure]] = True
+        unsure[new_part] = True
+        unsure[of_group[np.flatnonzero(new_part[1:])]] = True
+        if held:
+            repeated[:2] = unsure[1] = False
+            unsure[0] = waiting
+        yield batch[repeated | unsure].drop(columns="range").assign(repeated=repeated[repeated | unsure])
+        last = of_group[-1]
+        waiting = not unsure[last] and (waiting or last >= held)
+        group_first, run_first = batch.iloc[[last]], batch.iloc[[of_run[-1]]]
+    if waiting:
+        yield group_first.drop(columns="range").assign(repeated=False)
+
+
+def merged(spans, size: int) -> list[tuple[int, int]]:
+    """Overlapping and touching spans as one, within a text of ``size`` bytes."""
     out: list[tuple[int, int]] = []
-    for first, end in sorted((span["first"], span["end"]) for span in (spans if spans is not None else ())):
+    spans = spans if spans is not None else ()
+    for first, end in sorted((max(span["first"], 0), min(span["end"], size)) for span in spans):
         if out and first <= out[-1][1]:
             out[-1] = out[-1][0], max(end, out[-1][1])
         else:
@@ -218,7 +283,8 @@ def digest(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     def measure(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, spans):
-            text, own = text or b"", merged(own)
+            text = text or b""
+            own = merged(own, len(text))
             removed = sum(end - first for first, end in own)
             rows.append((len(text), removed, len(own), hashlib.sha256(without(text, own)).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -234,7 +300,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     which nothing but white space is left. A character that is cut in two goes."""
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return texts.combine(spans, lambda text, own: without(text or b"", merged(own)).decode(errors="ignore"))
+        texts = texts.map(lambda text: text or b"", na_action=None)
+        return texts.combine(spans, lambda text, own: without(text, merged(own, len(text))).decode(errors="ignore"))
 
     found = documents.join(find_repeats(documents, length), "doc_id", "left")
     rest = F.pandas_udf(cut, "string").asNondeterministic()(F.col("text").cast("binary"), "spans")

@@ -43,6 +43,8 @@ BLOCK = 8
 #: each shuffle partition.
 SAMPLED_DOCUMENTS = 3_000
 RANGES = 8
+#: Rows that a task hands on at a time, about.
+TABLE_ROWS = 50_000
 
 
 def _powers(base: int) -> np.ndarray:
@@ -102,8 +104,16 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def of_texts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        held, doc_ids, counts = [], [], []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            yield _rows(doc_id, *suffixes(text, length))
+            held.append(suffixes(text, length))
+            doc_ids.append(doc_id)
+            counts.append(len(held[-1][0]))
+            if sum(counts) > TABLE_ROWS or len(held) == 500:
+                yield _rows(np.repeat(doc_ids, counts), *map(np.concatenate, zip(*held)))
+                held, doc_ids, counts = [], [], []
+        if held:
+            yield _rows(np.repeat(doc_ids, counts), *map(np.concatenate, zip(*held)))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -207,19 +217,12 @@ def _compare(source: DataFrame, rows_of) -> DataFrame:
     tokens = np.array([key[0] for key in splitters], np.int64)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
         for rows in unplaced(batches):
             token = rows["token"].to_numpy()
             place = np.searchsorted(tokens, token, "right")
             for row in np.flatnonzero(place != np.searchsorted(tokens, token, "left")).tolist():
                 place[row] = bisect_right(splitters, tuple(rows.iloc[row][keys]))
-            held.append(rows.assign(range=place))
-            size += len(rows)
-            if size > 20_000:
-                yield pd.concat(held, ignore_index=True)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held, ignore_index=True)
+            yield rows.assign(range=place)
 
     rows = source.mapInPandas(placed, f"{columns}, range int").repartition("range")
     compared = rows.sortWithinPartitions("range", *keys).mapInPandas(_neighbours, f"{columns}, repeated boolean")

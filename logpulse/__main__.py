@@ -24,7 +24,6 @@ import argparse
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from logpulse.operators import framing
 from logpulse.operators.parsing import ingest_lines
@@ -76,10 +75,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     spark = spark or SparkSession.builder.appName(f"logpulse {args.command}").getOrCreate()
     if args.command == "publish":
         lines = files.read_lines(spark, args.logs).withColumnRenamed("file_path", "file_name")
-        data = framing.pack_lines(lines, args.batch).select(
-            "file_name", "msg_no", F.lit(None).cast("binary").alias("key"), "value"
-        )
-        messages = framing.with_end_markers(data)
+        messages = framing.publishable_messages(lines, args.batch)
         if args.broker:
             topics.publish(messages, args.broker, args.topic)
         else:

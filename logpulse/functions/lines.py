@@ -22,14 +22,12 @@ from logpulse.schema import TIME_FORMAT, WEEKDAYS, WHITESPACE
 FIRST_TOKEN_PATTERN = r"^(\S+)\s"
 # "[yyyy-MM-dd HH:mm:ss]" with any one white-space character between date and time.
 TIMESTAMP_PATTERN = r"\[(\d{4}-\d{2}-\d{2}\s\d{2}:\d{2}:\d{2})\]"
-# Quoted request: method, one white space, endpoint, optional white space, optional protocol.
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
-# The same match as one group (the text between the quotes) ...
-REQUEST_TEXT_PATTERN = r"\"(\S+\s\S+\s*\S*)\""
-# ... and the three groups of that text, anchored at both ends. The line is
-# scanned once; backtracking visits the same paths, so the groups are those
-# of REQUEST_PATTERN.
-REQUEST_PARTS_PATTERN = r"^(\S+)\s(\S+)\s*(\S*)\z"
+# Quoted request: method, one white space, endpoint, optional white space, optional
+# protocol. Possessive quantifiers keep the match linear in the length of a token, also
+# when the closing quote is missing. First the text between the quotes as one group, so
+# that the line is scanned once, then its three parts.
+REQUEST_TEXT_PATTERN = r"\"(\S++\s\S+(?:\s++\S*)?)\""
+REQUEST_PARTS_PATTERN = r"^(\S++)\s(\S+)(?:\s++(\S*))?\z"
 # Exactly three digits with white space on both sides.
 STATUS_PATTERN = r"\s(\d{3})\s"
 # Digits after white space that end the line.

@@ -147,12 +147,11 @@ def exact_quantiles(
             F.min(F.when(hit, F.col("cum") - F.col("c"))).alias(f"before_{p}"),
         ]
     targets = coarse.groupBy(group_col).agg(*aggs)
-    # One row per group; the groups here are weekdays.
     in_target = F.lit(False)
     for p in percents:
         in_target = in_target | (F.shiftright("v", shift) == F.col(f"bucket_{p}"))
     fine = (
-        values.join(F.broadcast(targets), group_col)
+        values.join(targets, group_col)
         .where(in_target)
         .groupBy(group_col, "v", *[c for p in percents for c in (f"rank_{p}", f"bucket_{p}", f"before_{p}")])
         .agg(F.count(F.lit(1)).alias("c"))
@@ -225,19 +224,15 @@ def hourly_status_spikes(requests: DataFrame, code: int = 404, sigmas: float = 3
     hourly = requests.groupBy(LF.log_hour("timestamp").alias("hour_start")).agg(
         F.count(F.when(F.col("status") == code, 1)).alias("hits")
     )
-    bounds = hourly.agg(
-        F.min("hour_start").try_cast("timestamp_ntz").alias("lo"),
-        F.max("hour_start").try_cast("timestamp_ntz").alias("hi"),
-    )
-    span = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h")
-    ).select(LF.ntz_text("h").alias("hour_start"))
-    filled = span.join(hourly, "hour_start", "left").select(
-        "hour_start", F.coalesce("hits", F.lit(0)).alias("hits")
-    )
-    stats = filled.agg(F.struct(F.avg("hits").alias("mean"), F.stddev_pop("hits").alias("sd"))).scalar()
+    hour = F.col("hour_start").try_cast("timestamp_ntz")
+    hours = F.timestamp_diff("HOUR", F.min(hour), F.max(hour)) + 1
+    hits, squares = F.sum("hits").cast("double"), F.sum(F.col("hits").cast("double") * F.col("hits"))
+    # Hours without rows add nothing to either sum and cannot be spikes.
+    stats = hourly.agg(
+        F.struct((hits / hours).alias("mean"), (F.sqrt(hours * squares - hits * hits) / hours).alias("sd"))
+    ).scalar()
     mean, sd = stats["mean"], stats["sd"]
-    return filled.where(F.col("hits") > mean + sd * F.lit(sigmas)).select(
+    return hourly.where(F.col("hits") > mean + sd * F.lit(sigmas)).select(
         "hour_start",
         F.col("hits").cast("bigint").alias("not_found"),
         mean.cast("double").alias("mean"),

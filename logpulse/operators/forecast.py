@@ -8,48 +8,43 @@ from pyspark.sql import functions as F
 
 from logpulse import functions as LF
 
-
-def hourly_history(requests: DataFrame) -> DataFrame:
-    """Requests and 404s per hour, with every hour of the span present."""
-    hourly = requests.groupBy(LF.log_hour("timestamp").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("status") == 404, 1)).alias("not_found")
-    )
-    bounds = hourly.agg(
-        F.min("hour_start").try_cast("timestamp_ntz").alias("lo"), F.max("hour_start").try_cast("timestamp_ntz").alias("hi")
-    )
-    span = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h")).select(
-        LF.ntz_text("h").alias("hour_start"), "h"
-    )
-    return span.join(hourly, "hour_start", "left").select(
-        "hour_start",
-        "h",
-        F.coalesce("requests", F.lit(0)).alias("requests"),
-        F.coalesce("not_found", F.lit(0)).alias("not_found"),
-    )
+WEEK_HOURS = 168
 
 
-def weekly_forecast(requests: DataFrame, horizon_hours: int = 168, recent_days: int = 14) -> DataFrame:
+def weekly_forecast(requests: DataFrame, horizon_hours: int = WEEK_HOURS, recent_days: int = 14) -> DataFrame:
     """Forecast requests and 404s for each hour after the last logged hour.
 
     The forecast of an hour is the mean of the same hour of the week over
     the history, times the ratio of the last ``recent_days`` days' mean
-    hourly volume to the whole history's."""
-    history = hourly_history(requests).withColumn("slot", F.concat_ws(" ", F.dayofweek("h"), F.hour("h")))
-    profile = history.groupBy("slot").agg(
-        F.avg("requests").alias("req_profile"), F.avg("not_found").alias("nf_profile")
+    hourly volume to the whole history's. Hours without requests count as 0:
+    how many hours the history and each hour of the week have follows from
+    its first and last hour, so a single wrong clock costs nothing."""
+    hourly = requests.groupBy(LF.log_hour("timestamp").try_cast("timestamp_ntz").alias("h")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("status") == 404, 1)).alias("not_found")
     )
-    last = history.agg(F.max("h")).scalar()
-    recent = history.where(F.col("h") > last - F.expr(f"INTERVAL {recent_days} DAYS"))
-    level_req = recent.agg(F.avg("requests")).scalar() / history.agg(F.avg("requests")).scalar()
-    level_nf = recent.agg(F.avg("not_found")).scalar() / history.agg(F.avg("not_found")).scalar()
-    future = (
-        history.agg(F.max("h").alias("last"))
-        .select(F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("ahead"), "last")
-        .select(F.expr("last + make_dt_interval(0, ahead, 0, 0)").alias("h"))
-        .withColumn("slot", F.concat_ws(" ", F.dayofweek("h"), F.hour("h")))
+    # Hours back from the last one; 0 is the last hour itself.
+    last = hourly.agg(F.max("h")).scalar()
+    aged = hourly.withColumn("age", F.timestamp_diff("HOUR", F.col("h"), last))
+    recent_hours = recent_days * 24
+    span = aged.agg(F.max("age") + 1).scalar()
+    slots = aged.groupBy((F.col("age") % WEEK_HOURS).alias("slot")).agg(
+        F.sum("requests").alias("requests"), F.sum("not_found").alias("not_found")
     )
-    return future.join(profile, "slot", "left").select(
-        LF.ntz_text("h").alias("hour_start"),
-        (F.coalesce("req_profile", F.lit(0.0)) * F.coalesce(level_req, F.lit(1.0))).alias("requests_forecast"),
-        (F.coalesce("nf_profile", F.lit(0.0)) * F.coalesce(level_nf, F.lit(1.0))).alias("not_found_forecast"),
+
+    def level(name: str):
+        recent = aged.agg(F.coalesce(F.sum(F.when(F.col("age") < recent_hours, F.col(name))), F.lit(0))).scalar()
+        total = aged.agg(F.sum(name)).scalar()
+        ratio = (recent / F.least(span, F.lit(recent_hours))) / F.nullif(total / span, F.lit(0.0))
+        return F.coalesce(ratio, F.lit(1.0))
+
+    ahead = requests.sparkSession.range(1, horizon_hours + 1).withColumnRenamed("id", "ahead")
+    future = ahead.where(last.isNotNull()).withColumn("slot", F.pmod(-F.col("ahead"), F.lit(WEEK_HOURS)))
+    # Hours of the history that fall on the slot: ages slot, slot + 168, ...
+    times = F.floor((span - 1 - F.col("slot")) / WEEK_HOURS) + 1
+    profile = {name: F.coalesce(F.col(name) / F.nullif(times, F.lit(0)), F.lit(0.0)) for name in ("requests", "not_found")}
+    hour = F.timestamp_add("HOUR", F.col("ahead").cast("int"), last)
+    return future.join(slots, "slot", "left").select(
+        LF.ntz_text(hour).alias("hour_start"),
+        (profile["requests"] * level("requests")).alias("requests_forecast"),
+        (profile["not_found"] * level("not_found")).alias("not_found_forecast"),
     )

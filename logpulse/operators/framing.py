@@ -106,3 +106,10 @@ def distinct_payloads(messages: DataFrame) -> DataFrame:
     """Each distinct non-NULL payload once (byte equality). Partial
     aggregation collapses repeated payloads before the shuffle."""
     return messages.where(F.col("value").isNotNull()).select("value").distinct()
+
+
+def publishable_messages(lines: DataFrame, batch: int = 1000) -> DataFrame:
+    """The producer's messages for log lines: packed data messages (key NULL)
+    and one end marker per file, as ``file_name, msg_no, key, value``."""
+    data = pack_lines(lines, batch)
+    return with_end_markers(data.select("file_name", "msg_no", F.lit(None).cast("binary").alias("key"), "value"))

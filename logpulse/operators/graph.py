@@ -53,17 +53,16 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges``
     (``src, dst, weight``); dangling nodes spread their rank evenly.
 
     Power iteration as Spark jobs until no rank moves by more than
-    ``tolerance``. Each step reads the previous ranks once (one join with
-    the out-links and one aggregation by target); the convergence check
-    also returns the dangling rank mass used by the next step. Steps are
-    cached, and every ``checkpoint_every`` steps the ranks are checkpointed
-    to the shared folder, which bounds the lineage."""
+    ``tolerance``. Each step joins the previous ranks with the out-links
+    and sums by target; the convergence check
+    also returns the dangling rank mass used by the next step. The ranks of
+    each step, one row per node, are checkpointed to the shared folder, so
+    plans stay small and a lost executor costs one step."""
     checkpoint_root(nodes.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (
@@ -83,37 +82,30 @@ def pagerank(
     ranks = graph.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = dangling_nodes / n
     base = (1.0 - damping) / n
-    for step in range(1, max_iterations + 1):
-        joined = ranks.join(links, ranks["node"] == links["src"], "left")
-        keep = F.struct(
-            F.col("node").alias("target"),
-            F.lit(0.0).alias("flow"),
-            F.col("rank").alias("old"),
-            F.col("dangling").alias("dangling"),
-        )
-        send = F.struct(
+    for _ in range(max_iterations):
+        # An inner join, so that adaptive execution can split an endpoint with very many links.
+        sent = ranks.join(links, ranks["node"] == links["src"]).select(
             F.col("dst").alias("target"),
             (F.col("rank") * F.col("share")).alias("flow"),
             F.lit(None).cast("double").alias("old"),
             F.lit(None).cast("boolean").alias("dangling"),
         )
-        flows = joined.select(F.explode(F.array(keep, send)).alias("x")).select("x.*").where(F.col("target").isNotNull())
+        flows = sent.union(ranks.select("node", F.lit(0.0), "rank", "dangling"))
         rank = F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling_mass / n))
         new = (
             flows.groupBy("target")
             .agg(F.sum("flow").alias("inflow"), F.max("old").alias("old"), F.bool_or("dangling").alias("dangling"))
             .select(F.col("target").alias("node"), "dangling", "old", rank.alias("rank"))
         )
-        new = new.checkpoint(eager=True) if step % checkpoint_every == 0 else new.cache()
+        new = new.checkpoint(eager=True)
         check = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
         ).first()
-        ranks.unpersist()
         ranks = new.drop("old")
         dangling_mass = check[1] or 0.0
         if check[0] is None or check[0] <= tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} iterations")
 
 
 def endpoint_rank(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:

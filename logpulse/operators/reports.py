@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse import functions as LF
+from logpulse.operators.parsing import parse_and_gate, strip_lines
+
+# Two quoted fields, referrer and agent, that end the line.
+REFERRER_PATTERN = r"\s\"([^\"]*)\" \"[^\"]*\"\z"
 
 
 def by_weekday_order(df: DataFrame, day_col: str = "day_of_week") -> DataFrame:
@@ -129,14 +133,11 @@ def bytes_by_weekday(requests: DataFrame) -> DataFrame:
 
 
 def distinct_hosts_by_weekday(requests: DataFrame) -> DataFrame:
-    """Exact number of distinct non-empty hosts per weekday. The distinct
+    """Exact number of distinct non-empty hosts per weekday, 0 where all are ''. The distinct
     count is planned as a two-level aggregate keyed by (weekday, host), so a
     weekday is never gathered in one task."""
-    return (
-        requests.where(F.col("host") != "")
-        .groupBy("day_of_week")
-        .agg(F.count_distinct("host").alias("hosts"))
-    )
+    hosts = F.when(F.col("host") != "", F.col("host"))
+    return requests.groupBy("day_of_week").agg(F.count_distinct(hosts).alias("hosts"))
 
 
 def approx_distinct_hosts_by_weekday(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -212,3 +213,27 @@ def weekday_hour_traffic(requests: DataFrame) -> DataFrame:
         F.count(F.when(st == 404, 1)).alias("not_found"),
         F.count(F.when((st >= 500) & (st <= 599), 1)).alias("errors"),
     )
+
+
+def broken_links(lines: DataFrame, code: int = 404) -> DataFrame:
+    """How often each referring page led to an endpoint answered with ``code``.
+
+    Takes raw lines (``line``). The referrer is the first of two quoted fields
+    that end the stripped line; lines without it, or with '' or '-', are left out."""
+    stripped = strip_lines(lines.select("line")).withColumn("referrer", F.regexp_extract("line", REFERRER_PATTERN, 1))
+    linked = stripped.where(~F.col("referrer").isin("", "-"))
+    found = with_status(parse_and_gate(linked, keep=["referrer"]), code)
+    return found.groupBy("referrer", "endpoint").agg(F.count(F.lit(1)).alias("count"))
+
+
+def host_error_bursts(traced: DataFrame, threshold: int = 20) -> DataFrame:
+    """Hosts with more than ``threshold`` client errors (4xx) within one hour of
+    log time. A line that a restart stored again counts once: lines are told
+    apart by their place in the topic."""
+    errors = traced.where((F.col("host") != "") & F.col("status").between(400, 499))
+    hour = F.concat(F.substring("timestamp", 1, 13), F.lit(":00:00")).alias("hour_start")
+    return (
+        errors.groupBy(hour, "host")
+        .agg(F.count_distinct("topic", "partition", "offset", "piece_no").alias("client_errors"))
+        .where(F.col("client_errors") > threshold)
+    )

@@ -185,3 +185,18 @@ SELECT file_name, count(*) AS dated_lines, count(*) FILTER (WHERE t < m) AS late
        CAST(coalesce(max(m - t) FILTER (WHERE t < m), 0) AS BIGINT) AS max_late_seconds
 FROM r GROUP BY file_name
 """
+
+
+def broken_links_by_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which referring pages send visitors to endpoints that answer 404."""
+    return reports.broken_links(access_lines(spark, tables_dir))
+
+
+BROKEN_LINKS_BY_REFERRER_SQL = f"""
+WITH l AS (
+  SELECT p.endpoint, regexp_extract(s.line, '[\\t\\n\\x0B\\f\\r ]"([^"]*)" "[^"]*"\\z', 1) AS referrer
+  FROM ({STRIPPED_PARSED_SQL}) p JOIN ({STRIP_LINES_SQL}) s USING (line_id)
+  WHERE p.day_of_week IS NOT NULL AND p.status = 404
+)
+SELECT referrer, endpoint, count(*) AS count FROM l WHERE referrer NOT IN ('', '-') GROUP BY 1, 2
+"""

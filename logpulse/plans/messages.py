@@ -45,10 +45,7 @@ def pack_lines(spark: SparkSession, tables_dir: str, batch: int = 1000) -> DataF
 def publish_log_file(spark: SparkSession, tables_dir: str, batch: int = 1000) -> DataFrame:
     """The producer's messages: packed data messages (key NULL) and one end
     marker per file, ready for :func:`logpulse.sources.topics.publish`."""
-    data = framing.pack_lines(access_lines(spark, tables_dir), batch).select(
-        "file_name", "msg_no", F.lit(None).cast("binary").alias("key"), "value"
-    )
-    return framing.with_end_markers(data)
+    return framing.publishable_messages(access_lines(spark, tables_dir), batch)
 
 
 def _packed_sql(batch: int) -> str:

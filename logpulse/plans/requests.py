@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import analytics, clusters, forecast, graph, quality, reports
 from logpulse.plans.common import request_log
+from logpulse.sources.workspace import table_path
 
 # Report order of weekdays, for the reference SQL.
 _WEEKDAY_ORDER = "list_position(['Sun','Mon','Tue','Wed','Thu','Fri','Sat'], day_of_week)"
@@ -179,7 +180,7 @@ def distinct_hosts_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 DISTINCT_HOSTS_BY_WEEKDAY_SQL = """
-SELECT day_of_week, count(DISTINCT host) AS hosts FROM request_log WHERE host <> '' GROUP BY ALL
+SELECT day_of_week, count(DISTINCT nullif(host, '')) AS hosts FROM request_log GROUP BY ALL
 """
 
 
@@ -364,3 +365,16 @@ SELECT day_of_week, TRY_CAST(substr(timestamp, 12, 2) AS INTEGER) AS hour, count
        count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
 FROM request_log GROUP BY 1, 2
 """
+
+
+def hourly_host_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanners: hosts with more than 20 client errors within an hour."""
+    return reports.host_error_bursts(spark.read.parquet(table_path(tables_dir, "traced_requests")))
+
+
+HOURLY_HOST_ERROR_BURSTS_SQL = """
+SELECT substr(timestamp, 1, 13) || ':00:00' AS hour_start, host,
+       count(DISTINCT (topic, partition, "offset", piece_no)) AS client_errors
+FROM traced_requests WHERE host <> '' AND status BETWEEN 400 AND 499
+GROUP BY 1, 2 HAVING client_errors > 20
+"""

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators import reports
+from logpulse.operators.framing import publishable_messages
+from logpulse.plans.common import access_lines
 from logpulse.plans.tables import write_reports
 from logpulse.sources.files import read_requests
-from logpulse.sources.topics import read_message_stream
+from logpulse.sources.topics import read_message_stream, write_message_files
+from logpulse.sources.workspace import new_work_dir
 from logpulse.streaming import ingest
 from logpulse.streaming import reports as running
 
@@ -28,8 +31,7 @@ def drain_messages(
     """Ingest every message file in the folder into the request table and
     stop; returns the progress of each trigger."""
     source = read_message_stream(spark, message_folder, files_per_trigger)
-    query = ingest.drain(ingest.start_ingest(source, table, checkpoint, processing_time=None))
-    return list(query.recentProgress)
+    return ingest.drain(ingest.start_ingest(source, table, checkpoint, processing_time=None))
 
 
 def ingest_messages(
@@ -59,11 +61,21 @@ def ingest_log_folder(spark: SparkSession, log_folder: str, work_dir: str, files
     return read_requests(spark, f"{work_dir}/requests")
 
 
-def drain_and_report(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
-    """The whole consumer: drain the backlog into the table, then count it
-    and write both weekday reports; returns report 1."""
-    stored = ingest_messages(spark, message_folder, work_dir)
-    return write_reports(stored, f"{work_dir}/reports")
+def drain_and_report(messages: DataFrame, work_dir: str) -> DataFrame:
+    """The whole consumer: drain a message stream (a Kafka topic or a folder of
+    message files) into the table, then count it and write both weekday reports;
+    returns report 1."""
+    table = f"{work_dir}/requests"
+    ingest.drain(ingest.start_ingest(messages, table, f"{work_dir}/checkpoint", processing_time=None))
+    return write_reports(read_requests(messages.sparkSession, table), f"{work_dir}/reports")
+
+
+def publish_and_consume(lines: DataFrame, work_dir: str, batch: int = 1000) -> DataFrame:
+    """Producer and consumer in one run: pack log lines (``file_name``,
+    ``line_no``, ``line``) into message files with end markers, drain them into
+    the request table and return it."""
+    write_message_files(publishable_messages(lines, batch), f"{work_dir}/messages")
+    return ingest_messages(lines.sparkSession, f"{work_dir}/messages", work_dir)
 
 
 def running_404_counts(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
@@ -94,18 +106,30 @@ def running_hourly_counts(spark: SparkSession, message_folder: str, work_dir: st
     return running.latest_report(spark, out).select("window_start", "requests")
 
 
-def closed_hourly_counts(spark: SparkSession, message_folder: str, work_dir: str, lateness: str = "2 hours") -> DataFrame:
-    """Hourly counts appended per closed window under a lateness limit."""
+def closed_hourly_counts(
+    spark: SparkSession,
+    message_folder: str,
+    work_dir: str,
+    lateness: str = "2 hours",
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly counts appended per closed window under a lateness limit.
+
+    The limit is checked between triggers. With ``files_per_trigger``, files
+    must arrive in the order of log time, or their rows come too late."""
     out = f"{work_dir}/hourly"
-    source = read_message_stream(spark, message_folder, 1)
+    source = read_message_stream(spark, message_folder, files_per_trigger)
     ingest.drain(running.start_hourly_counts_with_watermark(source, out, f"{work_dir}/checkpoint", lateness))
     return spark.read.parquet(out)
 
 
-def streaming_host_sessions(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
-    """Host visits closed by 30 idle minutes under a 2-hour lateness limit."""
+def streaming_host_sessions(
+    spark: SparkSession, message_folder: str, work_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Host visits closed by 30 idle minutes under a 2-hour lateness limit,
+    which is checked as in :func:`closed_hourly_counts`."""
     out = f"{work_dir}/sessions"
-    source = read_message_stream(spark, message_folder, 1)
+    source = read_message_stream(spark, message_folder, files_per_trigger)
     ingest.drain(running.start_host_sessions(source, out, f"{work_dir}/checkpoint"))
     return spark.read.parquet(out)
 
@@ -127,3 +151,7 @@ def ingest_progress(spark: SparkSession, message_folder: str, work_dir: str) ->
     total = table.agg(F.count(F.lit(1))).scalar()
     return per_trigger.select("batch_id", "messages", "rows", total.alias("table_rows")).orderBy("batch_id")
 
+
+def publish_and_consume_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored request table after publishing and consuming all log files."""
+    return publish_and_consume(access_lines(spark, tables_dir), new_work_dir(spark, "published"))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logpulse.operators.common import bounded_broadcast
 from logpulse.schema import REQUEST_SCHEMA
-
-# Above this many file splits, line numbering joins the split offsets by a
-# shuffle instead of broadcasting them.
-MAX_BROADCAST_SPLITS = 1_000_000
+from logpulse.sources.workspace import checkpoint_root
 
 REPORT1_SCHEMA = T.StructType(
     [
@@ -29,6 +28,8 @@ REPORT2_SCHEMA = T.StructType(
 # CSV options that round-trip any text: RFC 4180 quoting (a quote is
 # escaped by doubling it); '' is written as "" and NULL as an empty field.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# The writer would otherwise trim white space and control characters at the ends.
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Reading keeps a quoted "" as '' (only a NUL field would read as NULL;
 # an unquoted empty field is NULL) and allows line breaks inside quotes.
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
@@ -67,30 +68,76 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "_first_row",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
     )
-    # One row per file split: checkpointed once, broadcast when its row
-    # count is within bounds, so the lines themselves are never shuffled.
-    splits = bounded_broadcast(splits, MAX_BROADCAST_SPLITS)
+    # One row per file split, written once; whether it is broadcast is left to
+    # adaptive execution, which knows its size.
+    checkpoint_root(spark)
+    splits = splits.checkpoint(eager=True)
     numbered = raw.join(splits, ["file_path", "_block"])
     line_no = F.col("_lines_before") + (F.col("_row") - F.col("_first_row")) + 1
     extra = [c for c in raw.columns if c not in ("line", "file_path", "_block", "_row")]
     return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "line", *extra)
 
 
+def _folder(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, which work for any storage."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def stream_folder(table_path: str, checkpoint_path: str) -> str:
+    """Where the stream with this checkpoint writes its part of a table."""
+    writer = hashlib.sha256(checkpoint_path.rstrip("/").encode()).hexdigest()[:16]
+    return f"{table_path.rstrip('/')}/writer=stream-{writer}"
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Open the stored request table with the fixed request schema."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(path)
+    """Open the stored request table with the fixed request schema.
+
+    A table is a folder in which every batch write and every stream has a
+    folder of its own. Only committed rows are read: batch folders that their
+    job has marked as complete, and the files in each stream's own log. Files
+    that lie directly in the table folder, as other tools write them, belong
+    to the table too. Other tools can read the whole folder as a table that is
+    partitioned by ``writer``."""
+    reader = spark.read.schema(REQUEST_SCHEMA)
+    place, storage = _folder(spark, path)
+    if not storage.exists(place) or storage.getFileStatus(place).isFile():
+        return reader.parquet(path)
+    batches, streams, loose = [], [], False
+    for entry in storage.listStatus(place):
+        name, own = entry.getPath().getName(), entry.getPath().toString()
+        if name.startswith("writer=batch-") and _holds(spark, own, "_SUCCESS"):
+            batches.append(own)
+        elif name.startswith("writer=stream-") and _holds(spark, own, "_spark_metadata"):
+            streams.append(own)
+        elif not name.startswith(("_", ".", "writer=")):
+            loose = True
+    parts = [reader.parquet(own) for own in streams]
+    if batches:
+        parts.append(reader.parquet(*batches))
+    if _holds(spark, path, "_spark_metadata") or loose and not parts:
+        parts.append(reader.parquet(path))
+    elif loose:
+        parts.append(reader.parquet(f"{path.rstrip('/')}/*.parquet"))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], REQUEST_SCHEMA)
+
+
+def _holds(spark: SparkSession, folder: str, name: str) -> bool:
+    place, storage = _folder(spark, f"{folder.rstrip('/')}/{name}")
+    return storage.exists(place)
 
 
 def append_requests(requests: DataFrame, path: str) -> None:
-    """Append rows to an unpartitioned Parquet table folder (one job; files
-    appear only when the job commits)."""
-    requests.select(*REQUEST_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+    """Append rows to a request table, in a new folder that counts only once
+    the whole job has committed."""
+    target = f"{path.rstrip('/')}/writer=batch-{uuid.uuid4().hex}"
+    requests.select(*REQUEST_SCHEMA.fieldNames()).write.parquet(target)
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write a small report as one CSV file with a header, replacing the
     previous report in ``path``."""
-    report.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    report.coalesce(1).write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT1_SCHEMA) -> DataFrame:
@@ -99,10 +146,9 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType = REPOR
 
 
 def table_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the data files of a Parquet table, from file metadata."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = files.agg(F.sum("file_size")).first()[0]
-    return int(total or 0)
+    """Total size of the files under a table folder, as the storage reports it."""
+    place, storage = _folder(spark, path)
+    return storage.getContentSummary(place).getLength()
 
 
 def compact_table(
@@ -114,6 +160,6 @@ def compact_table(
     Readers of ``source`` keep seeing the complete old files; ``target``
     appears only when the write commits, so no reader sees a mix."""
     n_files = max(1, math.ceil(table_bytes(spark, source) / target_file_bytes))
-    table = spark.read.schema(REQUEST_SCHEMA).parquet(source)
+    table = read_requests(spark, source)
     table.repartition(n_files).write.mode("errorifexists").parquet(target)
     return spark.read.schema(REQUEST_SCHEMA).parquet(target)

@@ -7,7 +7,7 @@ version) must be on the classpath for :func:`subscribe` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.schema import END_MARKER_KEY, END_MARKER_VALUE, MESSAGE_SCHEMA
@@ -44,31 +44,39 @@ def kafka_sink_options(broker: str, topic: str) -> dict[str, str]:
 
 
 def publish(messages: DataFrame, broker: str, topic: str) -> None:
-    """Send ``file_name, msg_no, key, value`` rows to a topic.
+    """Send ``file_name, msg_no, key, value`` rows to a topic, each file's
+    messages in ``msg_no`` order and its end marker last.
 
-    Data messages (all but the end markers) are sent in parallel by every
-    task; the end markers follow in a second write that starts only after
-    the first has finished, so each file's marker comes after all of its
-    data without funnelling a file through one task."""
-    marker = (F.col("key") == F.lit(END_MARKER_KEY)) & (F.col("value") == F.lit(END_MARKER_VALUE))
-    is_marker = F.coalesce(marker, F.lit(False))
-    sink = kafka_sink_options(broker, topic)
-    messages.where(~is_marker).select("key", "value").write.format("kafka").options(**sink).save()
-    messages.where(is_marker).select("key", "value").write.format("kafka").options(**sink).save()
+    A topic keeps the order in which one sender sends, so each file has one
+    task; files are sent in parallel, and sorting them spills to disk."""
+    in_order = messages.repartition("file_name").sortWithinPartitions("file_name", "msg_no")
+    in_order.select("key", "value").write.format("kafka").options(**kafka_sink_options(broker, topic)).save()
 
 
 def write_message_files(messages: DataFrame, folder: str, topic: str = "logs", partitions: int = 16) -> None:
     """Append ``file_name, msg_no, key, value`` messages to a folder of
     Parquet message files with the topic reader's columns, as a broker-less
-    transport for :func:`read_message_stream`. Messages of one file share a
-    partition; offsets are unique but not dense."""
+    transport for :func:`read_message_stream`.
+
+    Messages of one file share a partition, in which their offsets follow
+    ``msg_no`` without gaps. Offsets come from the files' message counts, so
+    a file's messages may be written by any number of tasks."""
+    partition = F.pmod(F.hash("file_name"), F.lit(partitions))
+    before = Window.partitionBy("partition").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        messages.groupBy("file_name")
+        .agg((F.max("msg_no") + 1).alias("messages"))
+        .withColumn("partition", partition)
+        .select("file_name", "partition", F.coalesce(F.sum("messages").over(before), F.lit(0)).alias("start"))
+    )
     (
-        messages.select(
+        messages.join(starts, "file_name")
+        .select(
             "key",
             "value",
             F.lit(topic).alias("topic"),
-            F.pmod(F.hash("file_name"), F.lit(partitions)).alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            "partition",
+            (F.col("start") + F.col("msg_no")).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

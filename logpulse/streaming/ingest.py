@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.operators.framing import parse_messages
 from logpulse.operators.parsing import ingest_lines
+from logpulse.sources.files import stream_folder
+
+
+log = logging.getLogger("logpulse")
 
 
 def _start(
@@ -20,7 +26,7 @@ def _start(
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", table_path)
+        .option("path", stream_folder(table_path, checkpoint_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if query_name:
@@ -87,10 +93,22 @@ def start_line_ingest(
     )
 
 
-def drain(query: StreamingQuery) -> StreamingQuery:
-    """Wait until a query started with ``processing_time=None`` has
-    processed its backlog; re-raises the query's failure."""
-    query.awaitTermination()
+def drain(query: StreamingQuery) -> list:
+    """Wait until a query started with ``processing_time=None`` has processed
+    its backlog, and return the progress of every trigger. Re-raises the query's
+    failure; logs how many rows came too late for the query's watermark.
+
+    Spark keeps the latest triggers only, so they are gathered while it runs."""
+    triggers = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(0.2)
+        triggers |= {progress.batchId: progress for progress in query.recentProgress}
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return query
+    if triggers and len(triggers) != max(triggers) - min(triggers) + 1:
+        raise RuntimeError(f"the progress of some triggers of {query.id} was lost")
+    late = sum(state.numRowsDroppedByWatermark for progress in triggers.values() for state in progress.stateOperators)
+    if late:
+        log.warning("%d rows came later than the watermark allows and were dropped", late)
+    return [triggers[batch] for batch in sorted(triggers)]

@@ -28,7 +28,7 @@ def _start_report(
     processing_time: str | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        finish(batch).repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("complete")

@@ -58,7 +58,7 @@ def duck(tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("access_lines", "log_messages", "request_log"):
+    for name in ("access_lines", "log_messages", "request_log", "traced_requests"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
     return con
 

@@ -6,6 +6,7 @@ import pytest
 
 from logpulse.__main__ import main
 from logpulse.schema import MESSAGE_SCHEMA
+from logpulse.sources.files import read_requests
 
 
 def test_ingest_files_then_report(spark, scratch):
@@ -59,6 +60,6 @@ def test_publish_to_message_files_then_consume_equals_batch_ingest(spark, scratc
     assert msgs.count() == 3 * (4 + 1)
     main(["ingest-messages", "--messages", f"{scratch}/msgs", "--table", f"{scratch}/t", "--checkpoint", f"{scratch}/c"], spark)
     main(["ingest-files", "--logs", f"{scratch}/logs", "--table", f"{scratch}/b"], spark)
-    streamed = spark.read.parquet(f"{scratch}/t").collect()
-    batch = spark.read.parquet(f"{scratch}/b").collect()
+    streamed = read_requests(spark, f"{scratch}/t").collect()
+    batch = read_requests(spark, f"{scratch}/b").collect()
     assert len(batch) == 75 and canon(streamed) == canon(batch)

@@ -55,7 +55,8 @@ def test_forecast_beats_flat_mean_on_held_out_week(stored):
     predicted = {r["hour_start"]: r["requests_forecast"] for r in forecast.weekly_forecast(history).collect()}
     hours = [h for h in predicted if h[:10] < last]
     assert len(hours) >= 100
-    flat = history.count() / forecast.hourly_history(history).count()
+    first, end = history.agg(F.min("timestamp").cast("timestamp"), F.max("timestamp").cast("timestamp")).first()
+    flat = history.count() / ((end - first).total_seconds() // 3600 + 1)
     model_error = sum(abs(predicted[h] - actual.get(h, 0)) for h in hours) / len(hours)
     flat_error = sum(abs(flat - actual.get(h, 0)) for h in hours) / len(hours)
     assert model_error < flat_error

@@ -63,3 +63,40 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert canon(out.collect()) == canon(rows + rows[:50])
     assert len([f for f in os.listdir(f"{scratch}/big") if f.endswith(".parquet")]) == 1
     assert out.select(F.input_file_name()).distinct().count() == 1
+
+
+def _requests(spark, host, n):
+    rows = [(host, "2026-03-01 00:00:00", "GET", f"/{i}", "", 200, i, "Sun") for i in range(n)]
+    return spark.createDataFrame(rows, REQUEST_SCHEMA)
+
+
+def test_batch_and_stream_writers_share_a_table(spark, scratch):
+    from logpulse.streaming import ingest
+
+    table, logs = f"{scratch}/table", f"{scratch}/logs"
+    os.makedirs(logs)
+    with open(f"{logs}/a.log", "w") as out:
+        out.write('h.example - - [2026-03-01 10:00:00] "GET /s HTTP/1.1" 200 5\n' * 4)
+    files.append_requests(_requests(spark, "first", 5), table)
+    for name in ("one", "two"):
+        for _ in range(2):  # the second run finds nothing new
+            ingest.drain(ingest.start_line_ingest(spark.readStream.text(logs), table, f"{scratch}/{name}", None))
+    files.append_requests(_requests(spark, "last", 3), table)
+    counts = {r["host"]: r["count"] for r in files.read_requests(spark, table).groupBy("host").count().collect()}
+    assert counts == {"first": 5, "h.example": 8, "last": 3}
+
+
+def test_tables_of_other_tools_and_unfinished_writes(spark, scratch):
+    table = f"{scratch}/table"
+    _requests(spark, "plain", 2).write.parquet(table)
+    assert files.read_requests(spark, table).count() == 2
+    files.append_requests(_requests(spark, "more", 3), table)
+    _requests(spark, "cut off", 9).write.parquet(f"{table}/writer=batch-unfinished")
+    os.remove(f"{table}/writer=batch-unfinished/_SUCCESS")
+    assert files.read_requests(spark, table).count() == 5
+
+
+def test_report_keeps_control_characters_at_the_ends(spark, scratch):
+    rows = [("Sun", "/a\x1f", 1), ("Mon", " /b ", 2), ("Tue", "", 3), ("Wed", None, 4)]
+    files.write_report_csv(spark.createDataFrame(rows, files.REPORT1_SCHEMA), f"{scratch}/report")
+    assert canon(files.read_report_csv(spark, f"{scratch}/report").collect()) == canon(rows)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from logpulse.functions.lines import request_endpoint
 from logpulse.operators.parsing import drop_undated, parse_lines, strip_lines
 from logpulse.schema import REQUEST_COLUMNS
 from tests import plain_rules
@@ -96,3 +99,10 @@ def test_parse_never_fails_and_matches_plain_rules(spark, lines):
         assert got[i] == plain_rules.parse(line)
     stripped = [r["line"] for r in strip_lines(df).orderBy("line_id").collect()]
     assert stripped == [plain_rules.strip(s) for s in lines]
+
+
+def test_requests_without_a_closing_quote_take_linear_time(spark):
+    rows = [(f'h.example [2026-03-01 10:00:00] "GET /{"a" * 200_000}',), (f'"{"b" * 200_000} {"c" * 200_000}',)] * 5
+    start = time.perf_counter()
+    got = spark.createDataFrame(rows, "line string").select(request_endpoint("line")).collect()
+    assert {r[0] for r in got} == {""} and time.perf_counter() - start < 20

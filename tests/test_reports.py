@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
+
+from logpulse.operators import analytics, forecast
 from logpulse.operators import reports
 from logpulse.schema import REQUEST_SCHEMA, WEEKDAYS
 
@@ -86,3 +90,24 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
         )
         expected = expected or got
         assert got == expected
+
+
+def _at(spark, rows):
+    rows = [(host, ts, "GET", "/", "", status, 1, "Sun") for host, ts, status in rows]
+    return spark.createDataFrame(rows, REQUEST_SCHEMA)
+
+
+def test_weekday_without_named_hosts_counts_none(spark):
+    got = reports.distinct_hosts_by_weekday(_at(spark, [("", "2026-03-01 00:00:00", 200)] * 2)).collect()
+    assert [tuple(r) for r in got] == [("Sun", 0)]
+
+
+def test_a_wrong_clock_costs_no_rows(spark):
+    # Invented: two clocks far off, and 30 missing pages in one hour.
+    rows = [("a", "0001-01-01 00:00:00", 200), ("a", "9999-12-31 23:00:00", 200)]
+    rows += [("a", "2026-03-01 10:30:00", 404)] * 30
+    hours = (datetime(9999, 12, 31, 23) - datetime(1, 1, 1)).days * 24 + 24
+    (spike,) = analytics.hourly_status_spikes(_at(spark, rows)).collect()
+    assert spike["hour_start"] == "2026-03-01 10:00:00" and spike["not_found"] == 30
+    assert math.isclose(spike["mean"], 30 / hours) and math.isclose(spike["sd"], math.sqrt(900 / hours - (30 / hours) ** 2))
+    assert forecast.weekly_forecast(_at(spark, rows[:1] + rows[2:])).count() == 168

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from logpulse.operators import framing, reports
 from logpulse.plans import streams
 from logpulse.schema import MESSAGE_SCHEMA
+from logpulse.sources.topics import read_message_stream
 from tests.conftest import canon
 
 # Made-up log lines for the tests (private addresses, invented paths).
@@ -76,7 +77,7 @@ def test_running_reports_equal_batch_reports(spark, scratch):
 def test_drain_and_report_writes_both_reports(spark, scratch):
     messages = _messages(spark, LINES, 10)
     _write_files(messages, f"{scratch}/in", 2)
-    report1 = streams.drain_and_report(spark, f"{scratch}/in", f"{scratch}/work")
+    report1 = streams.drain_and_report(read_message_stream(spark, f"{scratch}/in"), f"{scratch}/work")
     batch = framing.parse_messages(messages)
     assert [tuple(r) for r in report1.collect()] == [tuple(r) for r in reports.top_endpoint_by_weekday(batch).collect()]
     report2 = spark.read.option("header", "true").csv(f"{scratch}/work/reports/status_404_by_weekday")
@@ -170,3 +171,30 @@ def test_streaming_sessions_equal_batch_sessions_once_closed(spark, scratch):
     ]
     assert got == sorted(closed)
     assert ("a.ex", "2024-01-01 08:00:00", "2024-01-01 08:20:00", 2) in got
+
+
+def test_progress_lists_every_trigger(spark, scratch):
+    name = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(name, "3")
+    try:
+        _write_files(_messages(spark, LINES, 5), f"{scratch}/in", 12)
+        rows = streams.ingest_progress(spark, f"{scratch}/in", f"{scratch}/work").collect()
+    finally:
+        spark.conf.unset(name)
+    assert [r["batch_id"] for r in rows] == list(range(len(rows))) and len(rows) > 3
+    assert sum(r["rows"] for r in rows) == rows[0]["table_rows"]
+
+
+def test_published_files_come_back_from_the_stream(spark, scratch):
+    rows = [(f"f{n % 3}", n // 3 + 1, line) for n, line in enumerate(LINES)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = streams.publish_and_consume(lines, scratch, batch=7)
+    assert canon(got.collect()) == canon(framing.parse_messages(framing.publishable_messages(lines, 7)).collect())
+    sent = spark.read.parquet(f"{scratch}/messages").orderBy("partition", "offset").collect()
+    expected = {r["value"]: (r["file_name"], r["msg_no"]) for r in framing.publishable_messages(lines, 7).collect()}
+    for partition in {r["partition"] for r in sent}:
+        own = [r for r in sent if r["partition"] == partition]
+        assert [r["offset"] for r in own] == list(range(len(own)))
+        places = [expected[r["value"]] for r in own if r["key"] is None]
+        assert places == sorted(places)
+        assert own[-1]["key"] == b"Stop"

@@ -29,7 +29,6 @@ def _results(spark):
     return {
         "spikes": sorted(map(tuple, analytics.hourly_status_spikes(df).collect())),
         "forecast": sorted(map(tuple, forecast.weekly_forecast(df, horizon_hours=48, recent_days=1).collect())),
-        "history": sorted(map(tuple, forecast.hourly_history(df).drop("h").collect())),
         "sessions": sorted(map(tuple, analytics.host_sessions(df, 1800).collect())),
         "hours": sorted(map(tuple, reports.hourly_request_counts(df).collect())),
         "daily": sorted(map(tuple, reports.daily_status_counts(df).collect())),
@@ -44,7 +43,6 @@ def test_results_do_not_depend_on_session_zone(spark):
         local = _results(spark)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert len(utc["history"]) == 72
-    assert any(h[0] == "2026-03-08 02:00:00" for h in utc["history"])
+    assert any(h[0] == "2026-03-08 02:00:00" for h in utc["hours"])
     for name in utc:
         assert local[name] == utc[name], name

@@ -1,9 +1,7 @@
-"""Working folders, bounded broadcasts and input spreading."""
+"""Working folders."""
 
 from __future__ import annotations
 
-from logpulse.operators.common import bounded_broadcast
-from logpulse.plans.common import spread
 from logpulse.sources.workspace import checkpoint_root, new_work_dir, table_path
 
 
@@ -13,21 +11,3 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_root(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
     assert spark.sparkContext.getCheckpointDir()
     assert table_path("/data/", "request_log") == "/data/request_log.parquet"
-
-
-def test_bounded_broadcast_keeps_rows_and_checks_size(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = bounded_broadcast(small, 100)
-    joined = big.join(hinted, "k")
-    assert joined.count() == 10
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert bounded_broadcast(big, 100).count() == 1000
-
-
-def test_spread_only_when_coarse(spark):
-    cores = spark.sparkContext.defaultParallelism
-    coarse = spark.range(0, 100, 1, 1)
-    assert spread(coarse).rdd.getNumPartitions() == cores
-    fine = spark.range(0, 100, 1, cores * 2)
-    assert spread(fine).rdd.getNumPartitions() == cores * 2

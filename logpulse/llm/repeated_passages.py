@@ -7,7 +7,7 @@ range-partitioned by their leading tokens with sampled splitters, each range is
 sorted, and neighbours are compared. A frequent passage is spread over several
 ranges, because the place of a suffix is part of its key.
 
-A suffix stands for the stretches that chose it, mostly some 35 of them with
+A suffix stands for the stretches that chose it, mostly some 40 of them with
 successive starts. If all their bytes equal an earlier suffix's, they are all
 repeats. Where suffixes share the first token only, as at the ends of a
 passage, or where a range ends, blocks of a few stretches are sorted and
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from logpulse.llm.common import cut_lineage, sample_at_most
 
 LENGTH = 100
-TOKEN = 28
+TOKEN = 20
 #: Bytes of a text that are hashed at a time; longer texts take several turns.
 PIECE = 1 << 17
 BASE = 0x9E3779B97F4A7C15 | 5
@@ -222,11 +222,13 @@ def _compare(source: DataFrame, rows_of) -> DataFrame:
             place = np.searchsorted(tokens, token, "right")
             for row in np.flatnonzero(place != np.searchsorted(tokens, token, "left")).tolist():
                 place[row] = bisect_right(splitters, tuple(rows.iloc[row][keys]))
-            yield rows.assign(range=place)
+            # Distances take fewer bytes in the exchange than places do.
+            yield rows.assign(range=place, last=rows["last"] - rows["first"], at=rows["at"] - rows["first"])
 
     rows = source.mapInPandas(placed, f"{columns}, range int").repartition("range")
     compared = rows.sortWithinPartitions("range", *keys).mapInPandas(_neighbours, f"{columns}, repeated boolean")
-    return cut_lineage(compared)
+    places = {name: F.col("first") + F.col(name) for name in ("last", "at")}
+    return cut_lineage(compared.withColumns(places))
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,9 +5,8 @@ rest, only signatures of minwise tokens take part in the search: every tree
 sends a document down a path of selected minwise tokens, and documents at the
 same node are candidates. Small nodes are compared exhaustively; large ones
 link what resembles a pivot and branch along further tokens for the rest, chosen
-by the node itself. Independent trees are
-repeated so often that a pair at the threshold meets in one with a probability
-above 0.99999.
+by the node itself. Independent trees are repeated so often that a pair at the
+threshold meets in one with a probability above 0.99999.
 
 Candidates are then confirmed on their full shingle sets. Each candidate group
 is compared in blocks of bounded size. Blocks of a large group share some pivot

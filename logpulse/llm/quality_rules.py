@@ -22,9 +22,10 @@ MAX_REPEATED_PERCENT = 50
 MIN_GROUP = 200
 #: A limit lies this many times the middle half's width beyond the middle half,
 #: plus a margin by statistic, without which a statistic that hardly ever
-#: differs from 0 would have no room at all.
+#: differs from 0 would have no room at all. The margin for repeats leaves room for
+#: a short text whose heading comes again at its end.
 WIDTHS = 3.0
-MARGINS = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.1, "word_length": 1.0}
+MARGINS = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.3, "word_length": 1.0}
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 

@@ -18,7 +18,6 @@ single stretches.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -213,15 +212,19 @@ def _compare(source: DataFrame, rows_of) -> DataFrame:
     sampled = sampled.select(*keys).toPandas().sort_values(keys, ignore_index=True)
     ranges = RANGES * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = sampled.iloc[np.linspace(0, len(sampled) - 1, min(ranges, len(sampled))).astype(int)]
-    splitters = list(splitters.itertuples(index=False, name=None))
-    tokens = np.array([key[0] for key in splitters], np.int64)
+    tokens = splitters["token"].to_numpy(np.int64)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in unplaced(batches):
             token = rows["token"].to_numpy()
             place = np.searchsorted(tokens, token, "right")
-            for row in np.flatnonzero(place != np.searchsorted(tokens, token, "left")).tolist():
-                place[row] = bisect_right(splitters, tuple(rows.iloc[row][keys]))
+            frequent = np.flatnonzero(place != np.searchsorted(tokens, token, "left"))
+            if len(frequent):
+                # Splitters share these tokens, so the rest of the key decides.
+                both = pd.concat([splitters, rows.iloc[frequent][keys]], ignore_index=True)
+                order = both.sort_values(keys).index.to_numpy()
+                passed, own = np.cumsum(order < len(splitters)), order >= len(splitters)
+                place[frequent[order[own] - len(splitters)]] = passed[own]
             # Distances take fewer bytes in the exchange than places do.
             yield rows.assign(range=place, last=rows["last"] - rows["first"], at=rows["at"] - rows["first"])
 

@@ -84,7 +84,8 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW
     ``benchmark`` has ``item_id`` and ``text``. A text that is null or has no
     words has no runs. Rows that repeat in either table are treated alike, and
     items that share an id count as one. Words of an item without an id are
-    hit, but no id is reported for it. An empty benchmark hits nothing.
+    hit, but no id is reported for it. An empty benchmark hits nothing; words
+    are counted all the same.
     """
     out = documents.withColumn(
         "overlap",
@@ -142,8 +143,7 @@ def _parts(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes | None
             part, size = [], 0
         part.append((item, text))
         size += len(text or b"")
-    if part:
-        yield part
+    yield part
 
 
 def _scan(index: WindowSet):

@@ -31,7 +31,8 @@ URL_RULES = {
 }
 #: Which domain of the mixture a source belongs to; others form "other".
 SOURCE_DOMAINS = {f"src{n}": "crawl" if n < 10 else "curated" for n in range(20)}
-DOMAIN_WEIGHTS = {("crawl",): 0.6, ("curated",): 0.4}
+#: Sources that are new or unknown have a part of their own, so that none is left out.
+DOMAIN_WEIGHTS = {("crawl",): 0.6, ("curated",): 0.4, ("other",): 0.1}
 
 
 def id_remainder(column: str, divisor: int):

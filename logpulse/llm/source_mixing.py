@@ -99,7 +99,7 @@ def mix(
     plan = []
     for path, part in parts.items():
         whole = min(int(part // tokens[path]), max_epochs) if tokens[path] else int(part > 0 or budget is None)
-        plan.append((list(path), whole, part - whole * tokens[path], totals[path][1] // SLICE_ROWS + 1))
+        plan.append((list(path), whole, float(part - whole * tokens[path]), totals[path][1] // SLICE_ROWS + 1))
     schema = "_leaf array<string>, _whole int, _rest double, _slices bigint"
     shares = spark.createDataFrame(plan, schema)
     cuts = _last_epoch_ends(slim.join(F.broadcast(shares.where("_rest >= 1")), "_leaf"), seed)

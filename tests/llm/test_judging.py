@@ -151,3 +151,16 @@ def test_mixture_follows_weights_and_repeats_itself(spark, monkeypatch):
         tokens[row.Source] += row.n_tokens
     assert abs(tokens["x"] - 1800) <= 4 and abs(tokens["y"] - 900) <= 4 and abs(tokens[None] - 900) <= 4
     assert source_mixing.mix(docs.limit(0), ["source"], weights).count() == 0
+
+
+def test_documents_of_unknown_sources_are_drawn(spark):
+    sources = ["src0"] * 100 + ["src10"] * 100 + [None] * 5 + ["new"] * 5
+    rows = [(n, "one two three four", "en", source) for n, source in enumerate(sources)]
+    drawn = queries.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {row.doc_id for row in drawn if row.domain == "other"} == set(range(200, 210))
+
+
+def test_a_source_that_is_used_up_is_drawn_in_every_epoch(spark):
+    docs = spark.createDataFrame([(n, "one two", "x" if n else "y") for n in range(50)], "doc_id long, text string, source string")
+    drawn = source_mixing.mix(docs, ["source"], {("x",): 1.0, ("y",): 1.0}, max_epochs=3).collect()
+    assert sorted(row.epoch for row in drawn if row.source == "y") == [1, 2, 3]

@@ -32,7 +32,16 @@ URL_RULES = {
 #: Which domain of the mixture a source belongs to; others form "other".
 SOURCE_DOMAINS = {f"src{n}": "crawl" if n < 10 else "curated" for n in range(20)}
 #: Sources that are new or unknown have a part of their own, so that none is left out.
-DOMAIN_WEIGHTS = {("crawl",): 0.6, ("curated",): 0.4, ("other",): 0.1}
+DOMAIN_WEIGHTS = {"crawl": 0.6, "curated": 0.4, "other": 0.1}
+#: Within every domain; any other language, or none, has the weight of ``ANY``.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, source_mixing.ANY: 0.05}
+#: Within every language: all sources alike, so that a large one does not crowd out the rest.
+SOURCE_WEIGHTS = {source_mixing.ANY: 1.0}
+MIXTURE_WEIGHTS = {
+    **{(domain,): weight for domain, weight in DOMAIN_WEIGHTS.items()},
+    **{(source_mixing.ANY, lang): weight for lang, weight in LANGUAGE_WEIGHTS.items()},
+    **{(source_mixing.ANY, source_mixing.ANY, source): weight for source, weight in SOURCE_WEIGHTS.items()},
+}
 
 
 def id_remainder(column: str, divisor: int):
@@ -86,7 +95,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     return source_mixing.mix(
         documents.withColumn("domain", F.coalesce(domain, F.lit("other"))),
         levels=["domain", "lang", "source"],
-        weights=DOMAIN_WEIGHTS,
+        weights=MIXTURE_WEIGHTS,
     )
 
 

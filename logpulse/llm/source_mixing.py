@@ -14,6 +14,7 @@ token sums per slice of the order, so no leaf is ever sorted in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,10 @@ MAX_LEAVES = 100_000
 #: Documents in one slice of a leaf's order, about.
 SLICE_ROWS = 10_000
 
-Path = tuple[str | None, ...]
+#: In a path of the weights: any name.
+ANY = object()
+
+Path = tuple[str | None | object, ...]
 
 
 def share_out(budget: float, weights: list[float], supplies: list[float]) -> list[float]:
@@ -46,6 +50,12 @@ def share_out(budget: float, weights: list[float], supplies: list[float]) -> lis
     return given
 
 
+def weight_of(weights: dict[Path, float], path: Path) -> float | None:
+    """The weight of the path itself or else of the first that fits with ``ANY``
+    in it, where names near the root count before those below."""
+    return next((weights[fit] for fit in product(*((name, ANY) for name in path)) if fit in weights), None)
+
+
 def plan_leaves(tokens: dict[Path, int], weights: dict[Path, float], budget: float, max_epochs: int) -> dict[Path, float]:
     """Tokens to take from each leaf. Where no child of a node has a weight, the
     children weigh as many tokens as they hold."""
@@ -57,7 +67,8 @@ def plan_leaves(tokens: dict[Path, int], weights: dict[Path, float], budget: flo
         for leaf, size in leaves.items():
             children.setdefault(leaf[: len(node) + 1], {})[leaf] = size
         sums = [sum(below.values()) for below in children.values()]
-        own = [weights.get(child, 0.0) for child in children] if any(c in weights for c in children) else sums
+        own = [weight_of(weights, child) for child in children]
+        own = sums if all(weight is None for weight in own) else [weight or 0.0 for weight in own]
         parts = share_out(budget, own, [size * max_epochs for size in sums])
         return {k: v for (child, below), part in zip(children.items(), parts) for k, v in descend(child, below, part).items()}
 
@@ -82,7 +93,8 @@ def mix(
     ``n_tokens`` and ``epoch`` (from 1) added.
 
     ``weights`` maps paths such as ``("web",)`` or ``("web", "en")`` to the
-    weight among siblings. ``budget`` is in tokens; by default as many as there
+    weight among siblings; ``ANY`` in a path stands for every name without a
+    weight of its own. ``budget`` is in tokens; by default as many as there
     are. A null level is a child like any other. Rows that share an id are drawn
     together. A leaf exceeds its part by less than one document.
     """

@@ -160,6 +160,14 @@ def test_documents_of_unknown_sources_are_drawn(spark):
     assert {row.doc_id for row in drawn if row.domain == "other"} == set(range(200, 210))
 
 
+def test_languages_and_sources_have_target_shares():
+    sizes = {"src0": 9000, "src1": 1000, "src2": 1000}
+    tokens = {("crawl", lang, source): size for lang in ("en", "de", "xx") for source, size in sizes.items()}
+    plan = source_mixing.plan_leaves(tokens, queries.MIXTURE_WEIGHTS, 7500, max_epochs=4)
+    for lang, share in {"en": 5000, "de": 2000, "xx": 500}.items():
+        assert [plan["crawl", lang, source] for source in sizes] == pytest.approx([share / 3] * 3)
+
+
 def test_a_source_that_is_used_up_is_drawn_in_every_epoch(spark):
     docs = spark.createDataFrame([(n, "one two", "x" if n else "y") for n in range(50)], "doc_id long, text string, source string")
     drawn = source_mixing.mix(docs, ["source"], {("x",): 1.0, ("y",): 1.0}, max_epochs=3).collect()

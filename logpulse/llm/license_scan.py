@@ -1,17 +1,19 @@
-"""License scans by conditional compression.
+"""License scans by word alignment and conditional compression.
 
-Lines that mention licensing are compressed twice: alone, and with each known
-notice as a raw zstandard dictionary. The notice that saves the most bytes is
-the likeliest source. The best candidates are then compared word by word, and
-one is reported when nearly all its words occur in order and every number in
-it, such as a version, is the same.
+The surroundings of words that mention licensing are compared with every known
+notice, across line breaks. A notice is found where nearly all its words occur
+in order and every number in it, such as a version, is the same. Several
+notices can fit the same words; those with the fewest differences come first, and
+among equals those that save the most bytes as a raw zstandard dictionary for that
+stretch of text. A notice that adds no word to better ones in its place is not
+reported.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 
 import pandas as pd
 import zstandard
@@ -43,16 +45,70 @@ NOTICES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
 }
-CUES = r"(?i)licen[sc]e|permission is|redistribution|creative commons|public domain|\bCC[ 0-]"
-#: Share of a notice's words that a line must hold in order, candidates that are
-#: compared word by word, and bytes around a cue that are looked at in a long line.
+CUES = r"(?i)licen[sc]e|permission\W+is|redistribution|creative\W+commons|public\W+domain|\bCC[\s0-]"
+#: Share of a notice's words that a text must hold in order, other words that may
+#: stand between them, such as the name of a second license, and characters around
+#: a cue that are looked at, at least.
 WORDING = 0.9
-CANDIDATES = 4
+BETWEEN = 12
 REACH = 400
 FOUND_TYPE = "array<struct<license: string, line: int, saved: double, differences: int>>"
 WORD = re.compile(r"[^\W_]+")
 
 
+@dataclass
+class Notice:
+    license_id: str
+    #: Each word with the numbers that follow it, which must follow it in a text too.
+    units: list[list[str]]
+    size: int
+    compressor: zstandard.ZstdCompressor
+
+    @property
+    def may_miss(self) -> int:
+        return int(self.size * (1 - WORDING) + 1e-9)
+
+
+@dataclass
+class Match:
+    notice: Notice
+    #: Places of the notice's words among those of the text.
+    held: list[int]
+    saved: float = 0.0
+
+    @property
+    def differences(self) -> int:
+        return self.notice.size + self.held[-1] - self.held[0] + 1 - 2 * len(self.held)
+
+
+def align(notice: Notice, words: list[str], start: int) -> list[int] | None:
+    """Places of the notice's words from ``start`` on, as many as possible, or
+    None if too few are there."""
+    units, end = notice.units, min(len(words), start + notice.size + BETWEEN)
+    width = end - start + 1
+    most = [[0] * width for _ in range(len(units) + 1)]
+    fits = [[words[at : at + len(unit)] == unit and at + len(unit) <= end for at in range(start, end)] for unit in units]
+    for u in range(len(units) - 1, -1, -1):
+        size = len(units[u])
+        for at in range(width - 2, -1, -1):
+            most[u][at] = max(most[u + 1][at], most[u][at + 1], size + most[u + 1][at + size] if fits[u][at] else 0)
+    if most[0][0] < notice.size - notice.may_miss:
+        return None
+    held, u, at = [], 0, 0
+    while most[u][at]:
+        size = len(units[u])
+        if fits[u][at] and most[u][at] == size + most[u + 1][at + size]:
+            held += range(start + at, start + at + size)
+            u, at = u + 1, at + size
+        elif most[u][at] == most[u][at + 1]:
+            at += 1
+        elif size > 1:
+            return None
+        else:
+            u += 1
+    return held if all(len(unit) == 1 for unit in units[u:]) else None
+
+
 class NoticeIndex:
     def __init__(self, notices: dict[str, tuple[str, ...]]):
         self.cue = re.compile(CUES)
@@ -61,51 +117,69 @@ class NoticeIndex:
         for license_id, wordings in notices.items():
             for wording in wordings:
                 known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                words = WORD.findall(wording.lower())
-                self.notices.append((license_id, words, zstandard.ZstdCompressor(level=3, dict_data=known)))
-
-    def blocks(self, text: str) -> Iterator[tuple[int, str]]:
-        """Lines with a cue; of a long line only the surroundings of its cues."""
-        for number, line in enumerate(text.split("\n")):
-            end = -1
-            for cue in self.cue.finditer(line):
-                if cue.end() > end:
-                    end = cue.end() + REACH
-                    yield number, line[max(0, cue.start() - REACH) : end]
-
-    def match(self, block: str) -> tuple[str, float, int] | None:
-        data = block.encode()
-        size = len(self.alone.compress(data))
-        ranked = sorted(self.notices, key=lambda notice: len(notice[2].compress(data)))
-        words = WORD.findall(block.lower())
-        best = None
-        for license_id, wording, compressor in ranked[:CANDIDATES]:
-            same = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
-            held = [word for part in same for word in wording[part.a : part.a + part.size]]
-            missing = len(wording) - len(held)
-            used = [part for part in same if part.size]
-            between = (used[-1].b + used[-1].size - used[0].b - len(held)) if used else 0
-            numbers = [word for word in wording if word.isdigit()]
-            if len(held) < WORDING * len(wording) or numbers != [word for word in held if word.isdigit()]:
+                units = []
+                for word in WORD.findall(wording.lower()):
+                    units[-1].append(word) if units and word.isdigit() else units.append([word])
+                compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
+                self.notices.append(Notice(license_id, units, sum(map(len, units)), compressor))
+        self.reach = max([REACH, *(2 * len(wording) for wordings in notices.values() for wording in wordings)])
+
+    def blocks(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of the surroundings of cues; those that overlap are one."""
+        start = end = None
+        for cue in self.cue.finditer(text):
+            if end is not None and cue.start() - self.reach > end:
+                yield start, end
+                start = None
+            start = max(0, cue.start() - self.reach) if start is None else start
+            end = cue.end() + self.reach
+        if end is not None:
+            yield start, min(end, len(text))
+
+    def matches(self, words: list[str]) -> Iterator[Match]:
+        """Every place where a notice fits, also those that overlap."""
+        places: dict[str, list[int]] = {}
+        for at, word in enumerate(words):
+            places.setdefault(word, []).append(at)
+        for notice in self.notices:
+            if sum(len(unit) for unit in notice.units if all(w in places for w in unit)) < notice.size - notice.may_miss:
                 continue
-            saved = 1 - len(compressor.compress(data)) / size
-            if best is None or missing + between < best[2]:
-                best = license_id, saved, missing + between
-        return best
+            first = {unit[0] for unit in notice.units[: notice.may_miss + 1]}
+            for start in (at for word in first for at in places.get(word, ())):
+                held = align(notice, words, start)
+                if held and held[0] == start:
+                    yield Match(notice, held)
 
     def find(self, text: str | None) -> list[dict]:
         found = []
-        for line, block in self.blocks(text or ""):
-            best = self.match(block)
-            if best:
-                found.append({"license": best[0], "line": line, "saved": best[1], "differences": best[2]})
-        return found
+        for start, end in self.blocks(text or ""):
+            spans = list(WORD.finditer(text, start, end))
+            words = [span[0].lower() for span in spans]
+            matches = list(self.matches(words))
+            for match in matches:
+                data = text[spans[match.held[0]].start() : spans[match.held[-1]].end()].encode()
+                match.saved = 1 - len(match.notice.compressor.compress(data)) / len(self.alone.compress(data))
+            explained: set[int] = set()
+            covered: dict[str, set[int]] = {}
+            for match in sorted(matches, key=lambda match: (match.differences, -match.saved)):
+                span = range(match.held[0], match.held[-1] + 1)
+                own = covered.setdefault(match.notice.license_id, set())
+                known = {words[at] for at in span if at in explained}
+                if known.issuperset(words[at] for at in match.held) or not own.isdisjoint(span):
+                    continue
+                explained.update(match.held)
+                own.update(span)
+                line = text.count("\n", 0, spans[match.held[0]].start())
+                found.append(
+                    {"license": match.notice.license_id, "line": line, "saved": match.saved, "differences": match.differences}
+                )
+        return sorted(found, key=lambda one: (one["line"], one["license"]))
 
 
 def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
-    """Add ``notices``, one entry per line (from 0) that holds a known notice,
-    with the share of bytes saved and the number of words that differ, and
-    ``licenses``, their distinct SPDX identifiers in order.
+    """Add ``notices``, one entry per known notice in the text, with the line (from
+    0) it begins in, the share of bytes saved and the number of words that differ,
+    and ``licenses``, their distinct SPDX identifiers in order.
 
     A text that is null, empty or without a notice has none of either.
     """

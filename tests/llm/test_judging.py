@@ -107,6 +107,25 @@ def test_licenses_are_told_apart(spark):
     assert got == {1: ["GPL-3.0"], 2: ["GPL-2.0"], 3: ["CC-BY-NC-4.0"], 4: [], 5: ["Apache-2.0", "MIT"], 6: [], 7: []}
 
 
+def test_license_notices_over_several_lines_and_side_by_side(spark):
+    texts = {
+        1: "/*\n * Permission\n * is hereby granted, free of charge, to any person obtaining a copy\n * of this software and "
+        "associated documentation\n * files (the \"Software\"), to deal in the Software without\n * restriction, including",
+        2: "# Redistribution and use in source and binary forms, with or\n# without modification, are permitted provided\n"
+        "# that the following conditions are met:",
+        3: "Released under the MIT License. Released under the BSD License.",
+        4: "Licensed under the Apache License, Version 2.0 or the MIT License.",
+        5: " ".join(wording for wordings in license_scan.NOTICES.values() for wording in wordings),
+        6: "This work is licensed under the GNU General Public License, version 2.\n3 more",
+        7: "This is new.\nThis work is licensed under the GNU General Public License, version 3.",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in license_scan.find_licenses(docs).collect()}
+    expected = {1: ["MIT"], 2: ["BSD"], 3: ["BSD", "MIT"], 4: ["Apache-2.0", "MIT"], 5: sorted(license_scan.NOTICES), 6: ["GPL-2.0"], 7: ["GPL-3.0"]}
+    assert {n: row.licenses for n, row in got.items()} == expected
+    assert len(got[5].notices) == sum(map(len, license_scan.NOTICES.values())) and got[1].notices[0].line == 1
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<!DOCTYPE html><title>T</title><nav><ul><li><a href=x>Home</a></li></ul></nav><script>if (a<b) '<p>no</p>'</script>"

@@ -1,9 +1,9 @@
 """Quality rules with thresholds that adapt to each language and source.
 
 Text statistics are computed by Spark's own functions. Quantile sketches of
-them, which merge in any order, are kept per language and source; sources with
-few documents use the merged sketch of their language. A document is dropped
-when a statistic lies far outside the middle half of its group. The limits are
+them, which merge in any order, are kept per language and source. A document is
+dropped when a statistic lies far outside the middle half of its group. The fewer
+documents a group has, the more the limits of its whole language count. They are
 joined back to the documents, so one group's habits (long words, tables) do not
 decide over another's.
 """
@@ -18,8 +18,8 @@ from logpulse.llm.common import cut_lineage
 SPACES = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Documents a source needs for limits of its own.
-MIN_GROUP = 200
+#: Documents with which a group's own limits count as much as its language's.
+EVEN_ROWS = 20
 #: A limit lies this many times the middle half's width beyond the middle half,
 #: plus a margin by statistic, without which a statistic that hardly ever
 #: differs from 0 would have no room at all. The margin for repeats leaves room for
@@ -98,11 +98,15 @@ def limits(measured: DataFrame) -> DataFrame:
     merged = own.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(f"_all_{name}") for name in MARGINS))
     merged = merged.withColumnRenamed("lang", "_lang")
     bounds = []
+    own_part = F.col("_rows") / (F.col("_rows") + EVEN_ROWS)
     for name, margin in MARGINS.items():
-        sketch = F.when(F.col("_rows") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"_all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        room = WIDTHS * (high - low) + margin
-        bounds += [(low - room).alias(f"_min_{name}"), (high + room).alias(f"_max_{name}")]
+        ends = []
+        for sketch in (name, f"_all_{name}"):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+            room = WIDTHS * (high - low) + margin
+            ends.append((low - room, high + room))
+        for end, own_end, shared_end in zip(("min", "max"), *ends):
+            bounds.append((own_part * own_end + (1 - own_part) * shared_end).alias(f"_{end}_{name}"))
     return own.join(merged, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), *bounds
     )

@@ -49,6 +49,14 @@ def test_limits_adapt_to_the_source(spark):
     assert kept[0] and kept[500] and not kept[1000] and not kept[1001]
 
 
+def test_limits_of_small_sources_are_mostly_their_own(spark):
+    # Invented: a small source writes longer words than the rest of its language.
+    short, long = (" ".join(f"{word}{n}" for n in range(80)) for word in ("word", "compound"))
+    rows = [(n, short, "en", "large") for n in range(600)] + [(n + 1000, long, "en", "small") for n in range(199)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("kept").count() == len(rows)
+
+
 def test_quality_and_language_on_held_out_rows(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]

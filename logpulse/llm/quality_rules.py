@@ -22,15 +22,16 @@ MAX_REPEATED_PERCENT = 50
 EVEN_ROWS = 20
 #: A limit lies this many times the middle half's width beyond the middle half,
 #: plus a margin by statistic, without which a statistic that hardly ever
-#: differs from 0 would have no room at all. The margin for repeats leaves room for
-#: a short text whose heading comes again at its end.
+#: differs from 0 would have no room at all. The margins for repeats leave room for
+#: a short text, of three lines for instance, whose heading comes again at its end.
 WIDTHS = 3.0
-MARGINS = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.3, "word_length": 1.0}
+MARGINS = {"symbol_share": 0.02, "dup_line_share": 0.35, "repeat_share": 0.3, "word_length": 1.0}
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def add_statistics(documents: DataFrame) -> DataFrame:
-    """Replace ``text`` by its statistics, all bigint; a null text counts as empty.
+    """Replace ``text`` by its statistics, all bigint, and ``_n_lines``, its lines
+    that hold a word; a null text counts as empty.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur at
     least twice in the text. Windows are compared by 64-bit hash, and only where
@@ -46,6 +47,7 @@ def add_statistics(documents: DataFrame) -> DataFrame:
         .withColumn("n_words", F.size("_words").cast("bigint"))
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("bigint"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"))
+        .withColumn("_n_lines", F.size("_lines"))
         .drop("_lines")
         .withColumn(
             "_windows",
@@ -127,7 +129,7 @@ def judge(documents: DataFrame) -> DataFrame:
     words = F.greatest("n_words", F.lit(1))
     shares = {
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }
@@ -138,5 +140,5 @@ def judge(documents: DataFrame) -> DataFrame:
         fits &= share.between(F.col(f"_min_{name}"), F.col(f"_max_{name}"))
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     return measured.join(bounds, same_group, "left").select(
-        *measured.columns, (~F.col("base_failed") & F.coalesce(fits, F.lit(True))).alias("kept")
+        *measured.drop("_n_lines").columns, (~F.col("base_failed") & F.coalesce(fits, F.lit(True))).alias("kept")
     )

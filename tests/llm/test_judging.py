@@ -57,6 +57,16 @@ def test_limits_of_small_sources_are_mostly_their_own(spark):
     assert judged.where("kept").count() == len(rows)
 
 
+def test_texts_with_many_repeated_lines_are_dropped(spark):
+    # Invented: link texts between the sentences, and a short text that ends with its heading.
+    sentences = [" ".join(f"s{n}w{k}" for k in range(8)) for n in range(60)]
+    heading = "\n".join(["A heading", " ".join(sentences[:8]), "A heading"])
+    texts = ["\n".join(sentences)] * 30 + [heading, "\nRead more\n".join(sentences)]
+    docs = spark.createDataFrame([(n, text, "en", "s") for n, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = quality_rules.judge(docs)
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [31] and judged.where("base_failed").count() == 0
+
+
 def test_quality_and_language_on_held_out_rows(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]

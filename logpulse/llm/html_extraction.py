@@ -78,6 +78,8 @@ class BlockReader:
             ending, tag, attributes = markup["ending"], (markup["tag"] or markup["broken"] or "").lower(), markup["attributes"]
             if tag in SILENT_TAGS and not ending:
                 self.end_block()
+                if tag == "svg" and markup[0].endswith("/>"):  # has no content; the other tags ignore the slash
+                    continue
                 close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
                 at = close.end() if close else len(html)
             elif tag == "a":

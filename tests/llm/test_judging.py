@@ -157,6 +157,11 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+def test_text_after_a_self_closed_icon_is_read():
+    page = "<svg class='icon' /><p>First.</p><svg><text>no</text></svg><p>Second.</p><script src='x'/>no</script><svg/><p>Third.</p>"
+    assert [block.text for block in html_extraction.read_blocks(page)] == ["First.", "Second.", "Third."]
+
+
 def test_model_labels_unseen_pages():
     model = html_extraction.train_on_labelled_pages()
     wrong = total = 0

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logpulse.operators import framing
 from logpulse.plans.common import access_lines, log_messages
 from logpulse.plans.lines import STRIP_LINES_SQL
+from logpulse.sources.topics import write_message_files
+from logpulse.sources.workspace import new_work_dir
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +45,13 @@ def pack_lines(spark: SparkSession, tables_dir: str, batch: int = 1000) -> DataF
 
 
 def publish_log_file(spark: SparkSession, tables_dir: str, batch: int = 1000) -> DataFrame:
-    """The producer's messages: packed data messages (key NULL) and one end
-    marker per file, ready for :func:`logpulse.sources.topics.publish`."""
-    return framing.publishable_messages(access_lines(spark, tables_dir), batch)
+    """Publish packed data messages (key NULL) and one end marker per file to a
+    new folder of message files, in ``msg_no`` order of their offsets; returns
+    the published messages, read back from it."""
+    messages = framing.publishable_messages(access_lines(spark, tables_dir), batch)
+    folder = new_work_dir(spark, "messages")
+    write_message_files(messages, folder, keep=("file_name", "msg_no"))
+    return spark.read.parquet(folder).select(messages.columns)
 
 
 def _packed_sql(batch: int) -> str:

@@ -7,6 +7,8 @@ version) must be on the classpath for :func:`subscribe` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,24 +55,29 @@ def publish(messages: DataFrame, broker: str, topic: str) -> None:
     in_order.select("key", "value").write.format("kafka").options(**kafka_sink_options(broker, topic)).save()
 
 
-def write_message_files(messages: DataFrame, folder: str, topic: str = "logs", partitions: int = 16) -> None:
+def write_message_files(
+    messages: DataFrame, folder: str, topic: str = "logs", partitions: int = 16, keep: Sequence[str] = ()
+) -> None:
     """Append ``file_name, msg_no, key, value`` messages to a folder of
     Parquet message files with the topic reader's columns, as a broker-less
     transport for :func:`read_message_stream`.
 
     Messages of one file share a partition, in which their offsets follow
     ``msg_no`` without gaps. Offsets come from the files' message counts, so
-    a file's messages may be written by any number of tasks."""
+    a file's messages may be written by any number of tasks. ``keep`` names
+    columns of ``messages`` to store beside the topic reader's."""
     partition = F.pmod(F.hash("file_name"), F.lit(partitions))
     before = Window.partitionBy("partition").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         messages.groupBy("file_name")
         .agg((F.max("msg_no") + 1).alias("messages"))
         .withColumn("partition", partition)
-        .select("file_name", "partition", F.coalesce(F.sum("messages").over(before), F.lit(0)).alias("start"))
+        .select(
+            F.col("file_name").alias("_file"), "partition", F.coalesce(F.sum("messages").over(before), F.lit(0)).alias("start")
+        )
     )
     (
-        messages.join(starts, "file_name")
+        messages.join(starts, F.col("file_name").eqNullSafe(F.col("_file")))
         .select(
             "key",
             "value",
@@ -79,6 +86,7 @@ def write_message_files(messages: DataFrame, folder: str, topic: str = "logs", p
             (F.col("start") + F.col("msg_no")).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
+            *keep,
         )
         .write.mode("append")
         .parquet(folder)

@@ -134,3 +134,14 @@ def test_publish_has_one_end_marker_per_file(spark, sf001):
     for m in markers:
         data = [r["msg_no"] for r in out if r["file_name"] == m["file_name"] and r["key"] is None]
         assert m["msg_no"] == max(data) + 1 and sorted(data) == list(range(len(data)))
+
+
+def test_published_messages_are_stored_in_order(spark, sf001):
+    published = message_jobs.publish_log_file(spark, sf001, batch=500)
+    folder = published.inputFiles()[0].rpartition("/")[0]
+    stored = spark.read.parquet(folder).orderBy("partition", "offset").collect()
+    assert len(stored) == published.count() > 0
+    for name in {row.file_name for row in stored}:
+        own = [row for row in stored if row.file_name == name]
+        assert [row.msg_no for row in own] == list(range(len(own))) and len({row.partition for row in own}) == 1
+        assert [row.key is not None for row in own] == [False] * (len(own) - 1) + [True]

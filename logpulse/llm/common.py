@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.sources.workspace import checkpoint_root, table_path
+from logpulse.sources.workspace import checkpoint_root, new_work_dir, table_path
 
 HASH_STEPS = 1_000_000
 
@@ -23,6 +23,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_back(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows as Parquet to a new shared folder and read them again. Like
+    :func:`cut_lineage`, but later steps read only the columns they need."""
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def hash_share(*columns: Column) -> Column:
     """A number from 0 to below 1 that depends on the values only, to draw the
     same sample again however the rows are partitioned."""

@@ -6,15 +6,21 @@ the table it works on.
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm import (
     decontamination,
+    filter_audit,
     html_extraction,
     language_id,
     license_scan,
+    merkle_manifest,
     near_duplicates,
+    packing,
     quality_classifier,
     quality_rules,
     repeated_passages,
@@ -145,3 +151,46 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages.digest(documents)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order: short (A) and
+    repetitive texts (B), capitals (C), symbols (D) and copies (E); and how many good
+    and toxic documents each of them costs."""
+    failures = filter_audit.find_failures(read_table(spark, tables_dir, "documents"))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = failures.join(labels, "doc_id", "left").fillna(False, ["good", "toxic"])
+    return filter_audit.audit(marked, "ABCDE", ["good", "toxic"])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens that all
+    hold the sources in the same proportions."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every document against the root of the dataset's manifest, after a fifth
+    of the texts were changed to lower case: these must fail, if it changed them."""
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = merkle_manifest.row_digest(*columns[:-1], F.translate("text", ascii_uppercase, ascii_lowercase))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        merkle_manifest.row_digest(*columns).alias("leaf"),
+        F.when(id_remainder("doc_id", 5) == 0, lowered).alias("changed"),
+    )
+    proven = merkle_manifest.build(documents, "source", ["doc_id"]).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.digest(merkle_manifest.siblings(F.col("proof"))).alias("proof_sha256"),
+        merkle_manifest.fold(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))

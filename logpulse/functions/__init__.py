@@ -6,6 +6,7 @@ streaming DataFrames.
 """
 
 from logpulse.functions.lines import (
+    any_timestamp,
     content_size,
     day_of_week,
     decode_utf8,
@@ -28,6 +29,7 @@ from logpulse.functions.lines import (
 )
 
 __all__ = [
+    "any_timestamp",
     "content_size",
     "day_of_week",
     "decode_utf8",

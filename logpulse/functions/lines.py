@@ -22,6 +22,12 @@ from logpulse.schema import TIME_FORMAT, WEEKDAYS, WHITESPACE
 FIRST_TOKEN_PATTERN = r"^(\S+)\s"
 # "[yyyy-MM-dd HH:mm:ss]" with any one white-space character between date and time.
 TIMESTAMP_PATTERN = r"\[(\d{4}-\d{2}-\d{2}\s\d{2}:\d{2}:\d{2})\]"
+# Times in square brackets in the layouts that log files use besides: ISO dates with a
+# space, TAB or T and optional fractions, or day/month name/year; both may name a zone.
+ANY_TIME_PATTERN = (
+    r"\[(?:(\d{4}-\d{2}-\d{2})[ \tT](\d{2}:\d{2}:\d{2})(?:\.\d+)?"
+    r"|(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}):(\d{2}:\d{2}:\d{2}))(?:Z| [+-]\d{4})?\]"
+)
 # Quoted request: method, one white space, endpoint, optional white space, optional
 # protocol. Possessive quantifiers keep the match linear in the length of a token, also
 # when the closing quote is missing. First the text between the quotes as one group, so
@@ -66,6 +72,16 @@ def timestamp(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), TIMESTAMP_PATTERN, 1)
 
 
+def any_timestamp(line: Column | str) -> Column:
+    """The first bracketed time in any of the layouts of ``ANY_TIME_PATTERN``, written
+    as 'yyyy-MM-dd HH:mm:ss'; NULL when there is none or it is no valid time. Fractions
+    and zones are left out and nothing is converted."""
+    iso_day, iso_clock, day, clock = (F.regexp_extract(_col(line), ANY_TIME_PATTERN, n) for n in (1, 2, 3, 4))
+    date = F.when(iso_day != "", F.try_to_date(iso_day, "yyyy-MM-dd")).otherwise(F.try_to_date(day, "dd/MMM/yyyy"))
+    text = F.concat_ws(" ", date.cast("string"), F.concat(iso_clock, clock))
+    return F.when(F.try_to_date(text, TIME_FORMAT).isNotNull(), text)
+
+
 def request_text(line: Column | str) -> Column:
     """Text between the quotes of the first quoted request, or ''."""
     return F.regexp_extract(_col(line), REQUEST_TEXT_PATTERN, 1)

@@ -51,3 +51,15 @@ def ingest_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parse_and_gate(strip_lines(lines.select(line_col), line_col), line_col).select(
         *REQUEST_COLUMNS
     )
+
+
+def recover_undated(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse lines that the gate drops (see :func:`undated_lines`) with the time
+    they give in another common layout: the input columns, then the request columns.
+
+    A line without such a time has a NULL ``day_of_week``, like in :func:`parse_lines`."""
+    stripped = LF.strip(line_col)
+    time = LF.any_timestamp(stripped)
+    fields = {"timestamp": time, "day_of_week": LF.day_of_week(time)}
+    columns = zip(REQUEST_COLUMNS, LF.request_columns(stripped))
+    return lines.select("*", *(fields.get(name, column).alias(name) for name, column in columns))

@@ -22,3 +22,8 @@ def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored request table with the fixed request schema."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, "request_log"))
+
+
+def traced_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored requests with the message, place and ingest run they came from."""
+    return spark.read.parquet(table_path(tables_dir, "traced_requests"))

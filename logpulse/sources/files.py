@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -127,11 +128,16 @@ def _holds(spark: SparkSession, folder: str, name: str) -> bool:
     return storage.exists(place)
 
 
-def append_requests(requests: DataFrame, path: str) -> None:
+def append_requests(requests: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Append rows to a request table, in a new folder that counts only once
-    the whole job has committed."""
+    the whole job has committed, and return them read back.
+
+    ``keep`` names columns to store besides those of a request, such as the id of
+    the line a row came from. Readers of the table don't see them."""
     target = f"{path.rstrip('/')}/writer=batch-{uuid.uuid4().hex}"
-    requests.select(*REQUEST_SCHEMA.fieldNames()).write.parquet(target)
+    rows = requests.select(*keep, *REQUEST_SCHEMA.fieldNames())
+    rows.write.parquet(target)
+    return requests.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_back(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder and read them again, so that a
+    lost executor costs a read and not the work before it. Later steps read only
+    the columns they need, and Spark knows the size when it plans a join."""
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` (one Parquet file or folder) in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

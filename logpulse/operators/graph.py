@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators.analytics import host_rows
-from logpulse.sources.workspace import checkpoint_root
+from logpulse.sources.workspace import checkpoint_root, read_back
 
 
 def endpoint_transitions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -110,7 +110,30 @@ def pagerank(
 
 def endpoint_rank(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """PageRank of endpoints over visit transitions: ``endpoint, rank``."""
+    return _rank(*_endpoint_graph(requests, gap_seconds))
+
+
+def _endpoint_graph(requests: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
     rows = host_rows(requests.where(F.col("endpoint") != ""))
-    nodes = rows.select(F.col("endpoint").alias("node")).distinct()
-    ranks = pagerank(nodes, transitions_from_rows(rows, gap_seconds))
-    return ranks.select(F.col("node").alias("endpoint"), "rank")
+    return rows.select(F.col("endpoint").alias("node")).distinct(), transitions_from_rows(rows, gap_seconds)
+
+
+def _rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    return pagerank(nodes, edges).select(F.col("node").alias("endpoint"), "rank")
+
+
+def top_ranked_endpoints(requests: DataFrame, k: int, gap_seconds: int = 1800) -> DataFrame:
+    """The ``k`` endpoints with the highest rank and their in-degree, the number of
+    endpoints from which visitors came: ``position, endpoint, rank, in_degree``.
+
+    Ranks are compared to 8 decimals, so that the order doesn't hang on the last
+    steps of the iteration; equal ones go by endpoint."""
+    nodes, edges = _endpoint_graph(requests, gap_seconds)
+    edges = read_back(edges, "transitions")
+    order = F.round("rank", 8).desc(), F.col("endpoint")
+    # Only k rows are left to number and to join.
+    top = _rank(nodes, edges).orderBy(*order).limit(k)
+    top = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    degrees = edges.groupBy(F.col("dst").alias("endpoint")).agg(F.count("*").alias("in_degree"))
+    found = F.coalesce("in_degree", F.lit(0).cast("bigint")).alias("in_degree")
+    return top.join(degrees, "endpoint", "left").select("position", "endpoint", "rank", found)

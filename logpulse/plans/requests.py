@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import analytics, clusters, forecast, graph, quality, reports
+from logpulse.operators import analytics, clusters, forecast, graph, quality, reports, templates
 from logpulse.plans.common import request_log
 from logpulse.sources.workspace import table_path
 
@@ -378,3 +378,13 @@ SELECT substr(timestamp, 1, 13) || ':00:00' AS hour_start, host,
 FROM traced_requests WHERE host <> '' AND status BETWEEN 400 AND 499
 GROUP BY 1, 2 HAVING client_errors > 20
 """
+
+
+def endpoint_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per kind of page: endpoints that differ only in ids or names count as one."""
+    return templates.endpoint_templates(request_log(spark, tables_dir))
+
+
+def endpoint_transition_rank_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 endpoints that rank highest by visitor movement, with their in-degree."""
+    return graph.top_ranked_endpoints(request_log(spark, tables_dir), 20)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import parsing, redelivery, reports, rotation
+from logpulse.operators import parsing, redelivery, reports, rotation, running_totals
 from logpulse.plans.common import access_lines, request_log, traced_requests
 from logpulse.plans.lines import ingested_requests
 from logpulse.sources import files
@@ -52,6 +52,28 @@ def trace_repeated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traced.where(F.col("cause").isNotNull()).select("row_id", "cause", "first_row_id")
 
 
+def update_weekday_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both weekday reports after every ingest run. The earlier runs are added at once;
+    the last one is then added to the stored counts, from its own rows only."""
+    rows, folder = traced_requests(spark, tables_dir), new_work_dir(spark, "weekday-reports")
+    last = rows.agg(F.max("run_id")).first()[0]
+    running_totals.add_runs(folder, rows.where(F.col("run_id") < F.lit(last)))
+    running_totals.add_runs(folder, rows.where(F.col("run_id") == F.lit(last)))
+    return running_totals.read_weekday_reports(spark, folder)
+
+
+UPDATE_WEEKDAY_REPORTS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id AS run FROM traced_requests),
+so_far AS (
+  SELECT run, day_of_week, endpoint, count(*) AS n, count(*) FILTER (WHERE status = 404) AS missing
+  FROM runs JOIN traced_requests ON run_id <= run GROUP BY ALL
+)
+SELECT run AS run_id, day_of_week, sum(n)::BIGINT AS requests, sum(missing)::BIGINT AS not_found,
+       first(endpoint ORDER BY n DESC, endpoint) AS endpoint, max(n) AS count
+FROM so_far GROUP BY ALL
+"""
+
+
 def write_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the stored rows to a new table folder in one write and read
     the folder back."""

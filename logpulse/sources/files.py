@@ -128,6 +128,14 @@ def _holds(spark: SparkSession, folder: str, name: str) -> bool:
     return storage.exists(place)
 
 
+def complete_folders(spark: SparkSession, path: str, part: str) -> list[str]:
+    """Folders below ``path`` whose folder ``part`` was written by a job that finished."""
+    place, storage = _folder(spark, path)
+    entries = storage.listStatus(place) if storage.exists(place) else []
+    found = sorted(entry.getPath().toString() for entry in entries)
+    return [entry for entry in found if _holds(spark, f"{entry}/{part}", "_SUCCESS")]
+
+
 def append_requests(requests: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Append rows to a request table, in a new folder that counts only once
     the whole job has committed, and return them read back.

@@ -19,7 +19,7 @@ from logpulse.plans.tables import write_reports
 from logpulse.sources.files import read_requests
 from logpulse.sources.topics import read_message_stream, write_message_files
 from logpulse.sources.workspace import new_work_dir
-from logpulse.streaming import ingest
+from logpulse.streaming import alerts, ingest
 from logpulse.streaming import reports as running
 
 log = logging.getLogger("logpulse")
@@ -134,6 +134,13 @@ def streaming_host_sessions(
     return spark.read.parquet(out)
 
 
+def scanner_alerts(stored: DataFrame, work_dir: str) -> DataFrame:
+    """Alerts so far, after everything available in a stream of stored rows was read.
+    A later call with the same folder goes on where this one stopped."""
+    ingest.drain(alerts.start_scanner_alerts(stored, f"{work_dir}/alerts", f"{work_dir}/checkpoint"))
+    return stored.sparkSession.read.parquet(f"{work_dir}/alerts")
+
+
 def ingest_progress(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
     """Rows ingested per trigger and in total while draining one message
     file per trigger (the consumer's progress log)."""

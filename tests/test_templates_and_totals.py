@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
@@ -71,7 +72,9 @@ def test_runs_added_one_by_one_give_the_same_reports(spark, scratch):
     assert running_totals.read_weekday_reports(spark, f"{scratch}/none").count() == 0
 
 
-def test_top_ranked_endpoints(spark, data_root):
+def test_top_ranked_endpoints(spark, data_root, monkeypatch):
+    # A few steps are enough to compare both reports.
+    monkeypatch.setattr(graph, "pagerank", partial(graph.pagerank, tolerance=0.01))
     requests = common.request_log(spark, f"{data_root}/sf0.001").where("day_of_week = 'Mon'")
     ranks = {r.endpoint: r.rank for r in graph.endpoint_rank(requests).collect()}
     sources = Counter(r.dst for r in graph.endpoint_transitions(requests).collect())

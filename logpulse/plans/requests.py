@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import analytics, clusters, forecast, graph, quality, reports, templates
+from logpulse.operators import (
+    analytics,
+    clusters,
+    forecast,
+    graph,
+    level_shifts,
+    paths,
+    quality,
+    reports,
+    templates,
+)
 from logpulse.plans.common import request_log
 from logpulse.sources.workspace import table_path
 
@@ -388,3 +398,13 @@ def endpoint_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def endpoint_transition_rank_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 endpoints that rank highest by visitor movement, with their in-degree."""
     return graph.top_ranked_endpoints(request_log(spark, tables_dir), 20)
+
+
+def frequent_visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of endpoints that at least one in 1000 visits contains."""
+    return paths.frequent_paths(paths.visit_steps(request_log(spark, tables_dir)))
+
+
+def traffic_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between which traffic moved to a new level."""
+    return level_shifts.traffic_level_shifts(request_log(spark, tables_dir))

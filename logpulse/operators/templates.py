@@ -36,8 +36,11 @@ def endpoint_templates(requests: DataFrame, max_values: int = MAX_VALUES, rare:
     open_paths, done = endpoints.select(F.lit("").alias("template"), rest.alias("rest"), *COUNTS), []
     while True:
         open_paths = read_back(_merged(open_paths, "template", "rest"), "open-paths")
-        size = open_paths.groupBy("template").agg((F.count("*") > max_values).alias("wide"))
-        sized = open_paths.join(size, "template")
+        many = open_paths.groupBy("template").count().where(F.col("count") > max_values)
+        # Read back, as in _fold: most paths share few templates, and a small table is
+        # sent to all tasks instead of gathering the rows of a template in one.
+        many = read_back(many.select("template", F.lit(True).alias("wide")), "wide-templates")
+        sized = open_paths.join(many, "template", "left").fillna(False, ["wide"])
         done.append(sized.where("NOT wide OR rest = ''").select(F.concat("template", "rest").alias("template"), *COUNTS))
         wide = sized.where("wide AND rest != ''")
         if wide.isEmpty():
@@ -61,12 +64,13 @@ def _fold(paths: DataFrame, max_values: int, rare: int) -> DataFrame:
     paths = paths.withColumn("segment", segment).withColumn("rest", below)
     values = paths.where("segment != ''").groupBy("template", "segment").agg(F.sum("requests").alias("rows"))
     places = values.groupBy("template").agg(F.count("*").alias("values"), F.sum("rows").alias("total"))
-    variable = places.where(F.col("values") > max_values)
+    variable = read_back(places.where(F.col("values") > max_values), "variable-places")
     # At most ``rare`` values of a variable place are frequent enough to stay.
     often = values.join(variable, "template").where(F.col("rows") * rare >= F.col("total"))
     often = often.groupBy("template").agg(F.collect_set("segment").alias("often"))
     kept = variable.select("template").join(often, "template", "left")
-    kept = kept.select("template", F.coalesce("often", F.array().cast("array<string>")).alias("often"))
+    none = F.array().cast("array<string>")
+    kept = read_back(kept.select("template", F.coalesce("often", none).alias("often")), "frequent-segments")
     fold = F.col("often").isNotNull() & (F.col("segment") != "") & ~F.array_contains("often", F.col("segment"))
     name = F.when(fold, F.lit("*")).otherwise(F.col("segment"))
     return paths.join(kept, "template", "left").select(F.concat("template", F.lit("/"), name).alias("template"), "rest", *COUNTS)

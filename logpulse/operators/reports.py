@@ -140,13 +140,13 @@ def distinct_hosts_by_weekday(requests: DataFrame) -> DataFrame:
     return requests.groupBy("day_of_week").agg(F.count_distinct(hosts).alias("hosts"))
 
 
-def approx_distinct_hosts_by_weekday(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty hosts per weekday.
-    Weekdays whose hosts are all '' report 0."""
+def approx_distinct_hosts_by_weekday(requests: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct non-empty hosts per weekday from HyperLogLog sketches
+    with 2^``lg_k`` entries (about 1% off). Such a sketch lists its first values, so
+    small counts are exact. Weekdays whose hosts are all '' report 0."""
     hosts = F.when(F.col("host") != "", F.col("host"))
-    return requests.groupBy("day_of_week").agg(
-        F.approx_count_distinct(hosts, rsd).cast("double").alias("hosts_estimate")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hosts, F.lit(lg_k)))
+    return requests.groupBy("day_of_week").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("hosts_estimate"))
 
 
 def status_class_share_by_weekday(requests: DataFrame) -> DataFrame:

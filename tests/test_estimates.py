@@ -24,6 +24,17 @@ def test_approx_distinct_hosts_within_five_percent(stored):
         assert abs(approx[day] - n) <= (1 if n < 100 else 0.05 * n)
 
 
+def test_few_hosts_are_counted_exactly(spark):
+    # 400 groups stand for weekdays; each has 99 hosts of its own and one without a name.
+    rows = spark.range(400 * 100).selectExpr(
+        "id % 400 AS day_of_week", "if(id < 400, '', concat(id, '.example')) AS host"
+    )
+    found = reports.approx_distinct_hosts_by_weekday(rows.union(rows)).collect()
+    assert len(found) == 400 and all(abs(r.hosts_estimate - 99) <= 1 for r in found)
+    unnamed = reports.approx_distinct_hosts_by_weekday(rows.where("host = ''")).collect()
+    assert {r.hosts_estimate for r in unnamed} == {0.0}
+
+
 def test_approx_quantiles_within_rank_error(stored):
     sizes = {}
     for r in stored.where("content_size IS NOT NULL").select("day_of_week", "content_size").collect():

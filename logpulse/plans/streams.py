@@ -8,15 +8,18 @@ back from the query's Parquet output.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators import reports
 from logpulse.operators.framing import publishable_messages
+from logpulse.operators.parsing import ingest_lines
 from logpulse.plans.common import access_lines
 from logpulse.plans.tables import write_reports
-from logpulse.sources.files import read_requests
+from logpulse.sources.files import append_requests, read_requests
 from logpulse.sources.topics import read_message_stream, write_message_files
 from logpulse.sources.workspace import new_work_dir
 from logpulse.streaming import alerts, ingest
@@ -78,6 +81,21 @@ def publish_and_consume(lines: DataFrame, work_dir: str, batch: int = 1000) -> D
     return ingest_messages(lines.sparkSession, f"{work_dir}/messages", work_dir)
 
 
+def ingest_in_turn(batches: Sequence[DataFrame], message_folders: Sequence[str], work_dir: str) -> DataFrame:
+    """Fill one request table from log lines and message folders in turn: the first
+    batch, the first folder, the second batch and so on; returns the table.
+
+    Every folder is read by a stream with a checkpoint of its own. Call again with no
+    batches to take what has arrived in the folders since."""
+    spark, table = SparkSession.active(), f"{work_dir}/requests"
+    for lines, folder in zip_longest(batches, enumerate(message_folders)):
+        if lines is not None:
+            append_requests(ingest_lines(lines), table)
+        if folder is not None:
+            drain_messages(spark, folder[1], table, f"{work_dir}/checkpoint-{folder[0]}")
+    return read_requests(spark, table)
+
+
 def running_404_counts(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
     """Report 2 kept current over the message stream; the final report."""
     out = f"{work_dir}/report"

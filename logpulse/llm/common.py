@@ -23,6 +23,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def gather(df: DataFrame, rows: int = 50_000) -> DataFrame:
+    """Like ``cut_lineage``, and then in no more partitions than ``rows`` each would
+    fill: every later exchange of a small table would leave files for each of them."""
+    df = cut_lineage(df)
+    return df.coalesce(1 + df.count() // rows)
+
+
 def hash_share(*columns: Column) -> Column:
     """A number from 0 to below 1 that depends on the values only, to draw the
     same sample again however the rows are partitioned."""

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import cut_lineage
+from logpulse.llm.common import cut_lineage, gather
 from logpulse.llm.connected import Groups, connected_components
 
 SHINGLE_WORDS = 5
@@ -88,7 +88,7 @@ def find_groups(
     """
     sketched = cut_lineage(_sketch(documents, shingle_words))
     sets = sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-    sets = cut_lineage(sets.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
+    sets = gather(sets.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
     groups = connected_components(_candidates(sets.select("id", "signature")))
     links = _confirm(documents, groups, shingle_words, similarity_percent)
     roots = connected_components(links)
@@ -142,7 +142,9 @@ def _candidates(sets: DataFrame) -> DataFrame:
             return links
         pivots = pivots.join(sets.select(F.col("id").alias("first"), F.col("signature").alias("pivot")), "first")
         share = F.pandas_udf(_equal_share, "double").asNondeterministic()("signature", "pivot")
-        large = cut_lineage(nodes.join(pivots, "node").join(sets, "id").withColumn("share", share))
+        large = nodes.join(pivots, "node").join(sets, "id").withColumn("share", share)
+        followed = F.when(F.col("share") < CLOSE_SHARE, F.col("signature")).alias("signature")
+        large = gather(large.select("id", "node", "first", "share", followed))
         links = links.union(large.where(f"share >= {PIVOT_SHARE}").select(F.col("id").alias("a"), F.col("first").alias("b")))
         large = large.where(f"share < {CLOSE_SHARE}")
         if level < LEVELS:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.common import cut_lineage, sample_at_most
@@ -97,7 +97,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Spans may overlap and reach a few bytes over the ends of the text. Documents
     without any are left out, as are those without an id. Rows that repeat id
-    and text count as one document.
+    and text count as one document. ``length`` is less than 60,000.
     """
     texts = documents.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -225,13 +225,28 @@ def _compare(source: DataFrame, rows_of) -> DataFrame:
                 order = both.sort_values(keys).index.to_numpy()
                 passed, own = np.cumsum(order < len(splitters)), order >= len(splitters)
                 place[frequent[order[own] - len(splitters)]] = passed[own]
-            # Distances take fewer bytes in the exchange than places do.
-            yield rows.assign(range=place, last=rows["last"] - rows["first"], at=rows["at"] - rows["first"])
+            yield _packed(rows).assign(range=place)
 
-    rows = source.mapInPandas(placed, f"{columns}, range int").repartition("range")
-    compared = rows.sortWithinPartitions("range", *keys).mapInPandas(_neighbours, f"{columns}, repeated boolean")
-    places = {name: F.col("first") + F.col(name) for name in ("last", "at")}
-    return cut_lineage(compared.withColumns(places))
+    packed = f"token bigint, content bigint, doc_id {kind}, where bigint"
+    rows = source.mapInPandas(placed, f"{packed}, range int").repartition("range")
+    rows = rows.sortWithinPartitions("range", "token", "content", "doc_id", "where")
+    return cut_lineage(rows.mapInPandas(_neighbours, f"{packed}, repeated boolean").select(*_unpacked(), "repeated"))
+
+
+def _packed(rows: pd.DataFrame) -> pd.DataFrame:
+    """``first`` and the distances to ``last`` and ``at`` in one number, which takes
+    half the bytes in the exchange and sorts by ``first``."""
+    first = rows["first"].astype("int64")
+    where = first * (1 << 32) + (rows["last"] - first) * (1 << 16) + (rows["at"] - first + BLOCK)
+    return rows[["token", "content", "doc_id"]].assign(where=where)
+
+
+def _unpacked() -> list[Column]:
+    first, part = F.shiftright("where", 32), F.lit(0xFFFF)
+    last = first + F.shiftright("where", 16).bitwiseAND(part)
+    at = first + F.col("where").bitwiseAND(part) - BLOCK
+    places = (place.cast("int").alias(name) for name, place in (("first", first), ("last", last), ("at", at)))
+    return [F.col("token"), F.col("content"), F.col("doc_id"), *places]
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,7 +265,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.arange(len(batch))
         of_run = np.maximum.accumulate(np.where(new_run, order, 0))
         of_group = np.maximum.accumulate(np.where(new_group, order, 0))
-        doc_id, first = batch["doc_id"].to_numpy(), batch["first"].to_numpy()
+        doc_id, first = batch["doc_id"].to_numpy(), batch["where"].to_numpy() >> 32
         repeated = (doc_id != doc_id[of_run]) | (first != first[of_run])
         unsure = new_run & ~new_group
         unsure[of_group[unsure]] = True

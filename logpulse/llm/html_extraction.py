@@ -29,6 +29,8 @@ BLOCK_TAGS = frozenset(
 )
 #: Tags whose content is never text of the page.
 SILENT_TAGS = frozenset("iframe noscript object script style svg template textarea title".split())
+#: Of these, the ones whose end tag may be missing: what follows is text again.
+OPTIONAL_END = frozenset("object svg template".split())
 #: A comment, a tag, a tag with an unclosed quote or end, or a declaration.
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -40,6 +42,8 @@ MARKUP = re.compile(
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Opening one of these ends an open one of the same kind.
 SELF_CLOSING_PEERS = frozenset("dd dt li option p td th tr".split())
+#: Tags that say what their content is for, as hints do.
+ROLE_TAGS = frozenset("article aside footer form header main nav".split())
 #: Words in class and id attributes that hint at what an element is for.
 HINTS = {
     "advert": "ad ads advert advertisement banner promo sponsor sponsored",
@@ -81,7 +85,7 @@ class BlockReader:
                 if tag == "svg" and markup[0].endswith("/>"):  # has no content; the other tags ignore the slash
                     continue
                 close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
-                at = close.end() if close else len(html)
+                at = close.end() if close else at if tag in OPTIONAL_END else len(html)
             elif tag == "a":
                 self.in_link = not ending
             elif tag == "br":
@@ -96,7 +100,9 @@ class BlockReader:
     def enter(self, tag: str, attributes: str | None) -> None:
         if tag in SELF_CLOSING_PEERS and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        names = " ".join(NAMING.findall(attributes)).lower() if attributes else ""
+        # The classes of the whole page say what it has, not what a block is for.
+        named = attributes and tag not in ("html", "body")
+        names = " ".join(NAMING.findall(attributes)).lower() if named else ""
         hints = {f"hint {HINT_OF[word]}" for word in re.findall(r"[a-z]+", names) if word in HINT_OF} if names else ()
         if tag != "hr":
             self.open.append((tag, [f"in {tag}", *hints]))
@@ -124,6 +130,8 @@ class BlockReader:
     def describe(self, text: str) -> set[str]:
         words = text.count(" ", 0, 200) + 1
         features = {feature for _, around in self.open for feature in around}
+        nearest = next((around for tag, around in reversed(self.open) if tag in ROLE_TAGS or len(around) > 1), ())
+        features.update("nearest " + feature for feature in nearest)
         features.add("tag " + (self.open[-1][0] if self.open else "none"))
         features.add("words 1-2" if words < 3 else "words 3-9" if words < 10 else "words 10-")
         features.add("linked" if self.linked * 2 > len(text) else "not linked")
@@ -162,7 +170,7 @@ class ChainModel:
         return labels[::-1]
 
 
-def train(pages: list[tuple[list[set[str]], list[bool]]], rounds: int = 150, penalty: float = 0.002) -> ChainModel:
+def train(pages: list[tuple[list[set[str]], list[bool]]], rounds: int = 300, penalty: float = 0.0005) -> ChainModel:
     """Maximise the likelihood of the labels of all pages, given as the features
     and labels of their blocks, with gradients from forward-backward sums."""
     pages = [page for page in pages if page[0]]

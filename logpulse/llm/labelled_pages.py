@@ -18,6 +18,18 @@ ARTICLE_WRAPPERS = (
     ('<div class="article-text">', "</div>"),
     ('<div class="entry-content">', "</div>"),
     ('<table><tr><td class="story">', "</td></tr></table>"),
+    ("<article><section>", "</section></article>"),
+    ("<main><section>", "</section></main>"),
+    ("<section>", "</section>"),
+)
+#: Elements around all parts of a page, named for what the page has.
+PAGE_WRAPPERS = (
+    ("", ""),
+    ("", ""),
+    ('<div class="page has-sidebar">', "</div>"),
+    ('<div id="wrap" class="menu-open">', "</div>"),
+    ('<div class="layout with-ads">', "</div>"),
+    ('<div class="cookie-bar-shown">', "</div>"),
 )
 ARTICLE_PARTS = (
     ("<p>{long}</p>", 8),
@@ -29,11 +41,14 @@ ARTICLE_PARTS = (
     ("<pre>{short}</pre>", 1),
     ("<table><tr><td>{word}</td><td>{word}</td></tr></table>", 1),
     ("<figure><figcaption>{short}</figcaption></figure>", 1),
+    ("<section><h2>{short}</h2><p>{long}</p></section>", 2),
 )
 INSIDE_ARTICLE = (
     '<div class="ad">{short}</div>',
     '<div class="share-buttons"><a href=x>{word}</a><a href=x>{word}</a></div>',
     '<aside class="related"><a href=x>{short}</a></aside>',
+    "<aside><h3>{short}</h3><p>{long}</p></aside>",
+    "<aside>{long}</aside>",
     '<section class="comments"><p>{long}</p><p>{short}</p></section>',
     '<form class="newsletter"><label>{short}</label><button>{word}</button></form>',
 )
@@ -55,6 +70,9 @@ AFTER_ARTICLE = (
     '<div id="sidebar"><h3>{word}</h3><ul><li><a href=x>{short}</a></li></ul><p>{long}</p></div>',
     '<div id="comments"><h3>{word}</h3><div class="comment"><p>{long}</p></div><div class="comment"><p>{short}</p></div></div>',
     '<section class="comments"><article><p>{long}</p></article><article><p>{short}</p></article></section>',
+    '<div id="comments"><div class="comment"><div class="comment-body"><p>{long}</p></div></div></div>',
+    '<div class="comment"><div class="text"><p>{long}</p><p>{short}</p></div></div>',
+    '<div class="sidebar"><p>{long}</p></div>',
     '<div class="sponsored"><p>{long}</p></div>',
     '<form class="login"><p>{short}</p></form>',
     '<div class="related-posts"><p>{short}</p><p>{short}</p></div>',
@@ -84,10 +102,11 @@ def labelled_pages(count: int, seed: int = 5) -> list[tuple[str, set[str]]]:
         own += rng.choices(parts, weights, k=rng.choice((0, 1, 2, 4, 8, 12)))
         main = [filled(part) for part in own]
         inside = list(main)
-        for part in rng.sample(INSIDE_ARTICLE, rng.choice((0, 0, 1, 2))):
+        for part in rng.sample(INSIDE_ARTICLE, rng.choice((0, 1, 2, 3))):
             inside.insert(rng.randint(0, len(inside)), "\n" + filled(part))
         before = [filled(p) for p in rng.sample(BEFORE_ARTICLE, rng.randint(0, 4))]
         after = [filled(p) for p in rng.sample(AFTER_ARTICLE, rng.randint(0, 4))]
-        html = "".join(["<html><body>", *before, opening, *inside, closing, *after, "</body></html>"])
+        start, end = rng.choice(PAGE_WRAPPERS)
+        html = "".join(["<html><body>", start, *before, opening, *inside, closing, *after, end, "</body></html>"])
         pages.append((html, main))
     return pages

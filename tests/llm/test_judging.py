@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 from collections import Counter
 
@@ -214,3 +216,42 @@ def test_a_source_that_is_used_up_is_drawn_in_every_epoch(spark):
     docs = spark.createDataFrame([(n, "one two", "x" if n else "y") for n in range(50)], "doc_id long, text string, source string")
     drawn = source_mixing.mix(docs, ["source"], {("x",): 1.0, ("y",): 1.0}, max_epochs=3).collect()
     assert sorted(row.epoch for row in drawn if row.source == "y") == [1, 2, 3]
+
+
+# Invented pages whose markup misleads: L stands for text of the article, N for the rest.
+MISLEADING_PAGES = {
+    "page classes": '<body class="comments-open"><nav><a href=x>Home</a></nav><article><h1>Flood</h1><p>L</p></article>',
+    "plain section": "<body><nav><a href=x>Home</a></nav><section><p>L</p><p>L</p></section><footer>© x</footer>",
+    "object without end": "<body><object data=x><article><p>L</p></article>",
+    "aside in article": "<body><article><p>L</p><aside><p>N</p></aside><p>L</p></article>",
+    "named for its sidebar": '<body><div class="sidebar-right"><article><p>L</p></article><div class="sidebar"><p>N</p></div></div>',
+    "comment with a body": '<body><article><p>L</p></article><div id="comments"><div class="comment"><div class="body"><p>N</p></div></div></div>',
+}
+
+
+def test_misleading_markup_neither_hides_nor_adds_text(spark):
+    main = "The river had risen over night and people along the old quay carried their boats up the hill before dawn."
+    other = "Other news of the day was told at some length for those who like to read on after the end."
+    rows = [(name, html.replace("L", main).replace("N", other)) for name, html in MISLEADING_PAGES.items()]
+    pages = spark.createDataFrame(rows, "page_id string, html string")
+    found = {r.page_id: r.text for r in html_extraction.extract(pages).collect()}
+    for name, html in MISLEADING_PAGES.items():
+        expected = ["Flood"] * ("Flood" in html) + [main] * html.count("<p>L")
+        assert found[name].split("\n") == expected, name
+    assert html_extraction.extract(pages.limit(0)).count() == 0
+
+
+def test_likeliest_labels_equal_the_best_of_all_labellings():
+    rng = random.Random(8)
+    for _ in range(40):
+        names = [f"f{n}" for n in range(6)]
+        steps = [[rng.uniform(-2, 2) for _ in range(2)] for _ in range(2)]
+        model = html_extraction.ChainModel({name: rng.uniform(-2, 2) for name in names}, steps)
+        blocks = [html_extraction.Block("x", set(rng.sample(names, 2))) for _ in range(rng.randint(1, 7))]
+
+        def score(labels):
+            own = sum(model.weights[f] for block, main in zip(blocks, labels) if main for f in block.features)
+            return own + sum(steps[a][b] for a, b in zip(labels, labels[1:]))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert [int(main) for main in model.main_blocks(blocks)] == list(best)

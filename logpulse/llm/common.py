@@ -30,10 +30,20 @@ def gather(df: DataFrame, rows: int = 50_000) -> DataFrame:
     return df.coalesce(1 + df.count() // rows)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has yet."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hash_share(*columns: Column) -> Column:
     """A number from 0 to below 1 that depends on the values only, to draw the
     same sample again however the rows are partitioned."""
-    return F.pmod(F.xxhash64(*columns), F.lit(HASH_STEPS)) / HASH_STEPS
+    hashed = F.xxhash64(*columns)
+    finer = F.pmod(F.shiftright(hashed, 20), F.lit(HASH_STEPS)) / HASH_STEPS
+    return (F.pmod(hashed, F.lit(HASH_STEPS)) + finer) / HASH_STEPS
 
 
 def sample_at_most(df: DataFrame, rows: int, key: Column) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import in_slices
+from logpulse.llm.common import in_slices, unused_name
 
 WINDOW = 10
 MAX_INDEX_CHARS = 20_000_000
@@ -77,8 +77,10 @@ class WindowSet:
         return merged, items
 
 
-def find_overlap(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Add ``overlap``: the number of words of ``text``, the runs of words
+def find_overlap(
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW, column: str = "overlap"
+) -> DataFrame:
+    """Add ``overlap``, or ``column``: the number of words of ``text``, the runs of words
     that occur in a window of the benchmark, and the ids of its items, as text.
 
     ``benchmark`` has ``item_id`` and ``text``. A text that is null or has no
@@ -88,7 +90,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW
     are counted all the same.
     """
     out = documents.withColumn(
-        "overlap",
+        column,
         F.struct(
             F.lit(0).cast("bigint").alias("n_words"),
             F.array().cast("array<struct<first: int, last: int>>").alias("spans"),
@@ -96,7 +98,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW
         ),
     )
     for part in _parts(benchmark):
-        out = out.withColumn("overlap", _scan(WindowSet(part, width))(F.col("text").cast("binary"), "overlap"))
+        out = out.withColumn(column, _scan(WindowSet(part, width))(F.col("text").cast("binary"), column))
     return out
 
 
@@ -104,14 +106,16 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, width: int = WINDOW, remove: str = "documents"
 ) -> DataFrame:
     """Drop every document that holds a benchmark window or, with
-    ``remove="spans"``, cut the hit words out of its text and keep the rest."""
+    ``remove="spans"``, cut the hit words out of its text and keep the rest. All
+    columns stay, whatever their names."""
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = find_overlap(documents, benchmark, width)
+    column = unused_name(documents, "overlap")
+    found, spans = find_overlap(documents, benchmark, width, column), F.col(f"{column}.spans")
     if remove == "documents":
-        return found.where(F.size("overlap.spans") == 0).select(*documents.columns)
-    text = F.when(F.size("overlap.spans") == 0, F.col("text")).otherwise(
-        F.pandas_udf(cut_spans, "string")(F.col("text").cast("binary"), F.col("overlap.spans"))
+        return found.where(F.size(spans) == 0).select(*documents.columns)
+    text = F.when(F.size(spans) == 0, F.col("text")).otherwise(
+        F.pandas_udf(cut_spans, "string")(F.col("text").cast("binary"), spans)
     )
     return found.withColumn("text", text).select(*documents.columns)
 

@@ -1,12 +1,13 @@
-"""License scans by word alignment and conditional compression.
-
-The surroundings of words that mention licensing are compared with every known
-notice, across line breaks. A notice is found where nearly all its words occur
-in order and every number in it, such as a version, is the same. Several
-notices can fit the same words; those with the fewest differences come first, and
-among equals those that save the most bytes as a raw zstandard dictionary for that
-stretch of text. A notice that adds no word to better ones in its place is not
-reported.
+"""License scans by conditional compression.
+
+The surroundings of words that mention licensing are compressed with every known
+notice in turn as a raw zstandard dictionary. The more of a notice a stretch of text
+holds, the more bytes its dictionary saves. The notices are ranked by that, and those
+that save enough are compared with the text word by word, across line breaks: nearly
+all words must occur in order, and every number, such as a version, must be the same.
+Several notices can fit the same words; those with the fewest differences come first,
+and among equals those that save the most. A notice that adds no word to better ones
+in its place is not reported.
 """
 
 from __future__ import annotations
@@ -20,38 +21,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.llm.license_notices import all_notices
+
 #: Notices by SPDX identifier, in the wordings that people use.
-NOTICES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction",
-    ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-        "Released under the BSD License.",
-    ),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
-}
-CUES = r"(?i)licen[sc]e|permission\W+is|redistribution|creative\W+commons|public\W+domain|\bCC[\s0-]"
+NOTICES = all_notices()
+CUES = (
+    r"(?i)licen[sc]e|permission\W+(?:is|to\W+use)\b|redistribut|creative\W*commons|public\W+domain|\bCC[\s0-]"
+    r"|prior\W+written\W+permission"
+)
 #: Share of a notice's words that a text must hold in order, other words that may
 #: stand between them, such as the name of a second license, and characters around
 #: a cue that are looked at, at least.
 WORDING = 0.9
 BETWEEN = 12
 REACH = 400
+#: Words that are compressed at a time, and the share of the bytes that a notice saves
+#: on its own wording from which on it is compared.
+PIECE_WORDS = 50
+WORTH = 0.3
+#: Plain matching without entropy coding, whose sizes would vary by more bytes than a
+#: short notice saves.
+MATCHING = {"strategy": zstandard.STRATEGY_FAST, "window_log": 17, "hash_log": 14, "min_match": 5, "target_length": 1}
 FOUND_TYPE = "array<struct<license: string, line: int, saved: double, differences: int>>"
 WORD = re.compile(r"[^\W_]+")
 
@@ -63,6 +53,8 @@ class Notice:
     units: list[list[str]]
     size: int
     compressor: zstandard.ZstdCompressor
+    #: Bytes that the notice saves on its own wording.
+    gain: int
 
     @property
     def may_miss(self) -> int:
@@ -74,7 +66,7 @@ class Match:
     notice: Notice
     #: Places of the notice's words among those of the text.
     held: list[int]
-    saved: float = 0.0
+    saved: float
 
     @property
     def differences(self) -> int:
@@ -112,17 +104,22 @@ def align(notice: Notice, words: list[str], start: int) -> list[int] | None:
 class NoticeIndex:
     def __init__(self, notices: dict[str, tuple[str, ...]]):
         self.cue = re.compile(CUES)
-        self.alone = zstandard.ZstdCompressor(level=3)
+        matching = zstandard.ZstdCompressionParameters(**MATCHING)
+        self.alone = zstandard.ZstdCompressor(compression_params=matching)
         self.notices = []
         for license_id, wordings in notices.items():
             for wording in wordings:
-                known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                words = WORD.findall(wording.lower())
+                data = " ".join(words).encode()
+                known = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 units = []
-                for word in WORD.findall(wording.lower()):
+                for word in words:
                     units[-1].append(word) if units and word.isdigit() else units.append([word])
-                compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
-                self.notices.append(Notice(license_id, units, sum(map(len, units)), compressor))
+                compressor = zstandard.ZstdCompressor(compression_params=matching, dict_data=known)
+                gain = len(self.alone.compress(data)) - len(compressor.compress(data))
+                self.notices.append(Notice(license_id, units, len(words), compressor, gain))
         self.reach = max([REACH, *(2 * len(wording) for wordings in notices.values() for wording in wordings)])
+        self.longest = max((notice.size for notice in self.notices), default=0) + BETWEEN
 
     def blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """Start and end of the surroundings of cues; those that overlap are one."""
@@ -136,19 +133,31 @@ class NoticeIndex:
         if end is not None:
             yield start, min(end, len(text))
 
+    def ranked(self, words: list[str]) -> list[tuple[float, Notice]]:
+        """Notices that save enough bytes of these words, by the share they save."""
+        data = " ".join(words).encode()
+        size = len(self.alone.compress(data))
+        saved = [(size - len(notice.compressor.compress(data)), notice) for notice in self.notices]
+        worth = [(bytes_saved / size, notice) for bytes_saved, notice in saved if bytes_saved >= WORTH * notice.gain]
+        return sorted(worth, key=lambda one: -one[0])
+
     def matches(self, words: list[str]) -> Iterator[Match]:
-        """Every place where a notice fits, also those that overlap."""
-        places: dict[str, list[int]] = {}
-        for at, word in enumerate(words):
-            places.setdefault(word, []).append(at)
-        for notice in self.notices:
-            if sum(len(unit) for unit in notice.units if all(w in places for w in unit)) < notice.size - notice.may_miss:
-                continue
-            first = {unit[0] for unit in notice.units[: notice.may_miss + 1]}
-            for start in (at for word in first for at in places.get(word, ())):
-                held = align(notice, words, start)
-                if held and held[0] == start:
-                    yield Match(notice, held)
+        """Every place where a notice fits, also those that overlap. Pieces overlap
+        too, so that each place lies wholly in one."""
+        for offset in range(0, len(words), PIECE_WORDS):
+            piece = words[offset : offset + PIECE_WORDS + self.longest]
+            places: dict[str, list[int]] = {}
+            for at, word in enumerate(piece):
+                places.setdefault(word, []).append(at)
+            for saved, notice in self.ranked(piece):
+                there = sum(len(unit) for unit in notice.units if all(word in places for word in unit))
+                if there < notice.size - notice.may_miss:
+                    continue
+                first = {unit[0] for unit in notice.units[: notice.may_miss + 1]}
+                for start in (at for word in first for at in places.get(word, ()) if at < PIECE_WORDS):
+                    held = align(notice, piece, start)
+                    if held and held[0] == start:
+                        yield Match(notice, [offset + at for at in held], saved)
 
     def find(self, text: str | None) -> list[dict]:
         found = []
@@ -156,9 +165,6 @@ class NoticeIndex:
             spans = list(WORD.finditer(text, start, end))
             words = [span[0].lower() for span in spans]
             matches = list(self.matches(words))
-            for match in matches:
-                data = text[spans[match.held[0]].start() : spans[match.held[-1]].end()].encode()
-                match.saved = 1 - len(match.notice.compressor.compress(data)) / len(self.alone.compress(data))
             explained: set[int] = set()
             covered: dict[str, set[int]] = {}
             for match in sorted(matches, key=lambda match: (match.differences, -match.saved)):
@@ -178,7 +184,8 @@ class NoticeIndex:
 
 def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """Add ``notices``, one entry per known notice in the text, with the line (from
-    0) it begins in, the share of bytes saved and the number of words that differ,
+    0) it begins in, the share of its surroundings' compressed bytes that it saves and
+    the number of words that differ,
     and ``licenses``, their distinct SPDX identifiers in order.
 
     A text that is null, empty or without a notice has none of either.

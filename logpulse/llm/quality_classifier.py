@@ -72,13 +72,15 @@ class Discriminant:
 
 def fit_discriminant(rows: np.ndarray, labels: np.ndarray, shrinkage: float = SHRINKAGE) -> Discriminant:
     """Each class covariance is mixed with the pooled variances, so it can be
-    inverted even when a statistic never varies within the class."""
+    inverted even when a statistic never varies within the class. Without rows of both
+    classes nothing tells them apart, and every text scores 0.5."""
+    if len(set(labels)) < 2:
+        size = len(statistics(None))
+        return Discriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2))
     spread = np.diag(rows.var(axis=0) + 1e-6)
     means, factors, constants = [], [], []
     for label in (0, 1):
         own = rows[labels == label]
-        if not len(own):
-            raise ValueError(f"no training rows with label {label}")
         centred = own - own.mean(axis=0)
         covariance = (1 - shrinkage) * centred.T @ centred / len(own) + shrinkage * spread
         lower = np.linalg.cholesky(covariance)
@@ -93,7 +95,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> D
     (``doc_id``, ``label`` 0 or 1) names; null labels and ids are left out.
 
     About ``rows`` labels at most are used, drawn by a hash of the id, so what
-    the driver receives is bounded. Both classes must occur.
+    the driver receives is bounded. Unless both classes occur, all texts score 0.5.
     """
     chosen = sample_at_most(labels.where("label IN (0, 1) AND doc_id IS NOT NULL"), rows, F.col("doc_id"))
     measured = F.pandas_udf(_measure, "array<double>").asNondeterministic()
@@ -102,19 +104,17 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> D
         .select("label", measured(F.col("text").cast("binary")).alias("statistics"))
         .toPandas()
     )
-    if sample.empty:
-        raise ValueError("no labelled documents to learn from")
-    return fit_discriminant(np.stack(sample["statistics"]), sample["label"].to_numpy())
+    return fit_discriminant(np.array(sample["statistics"].tolist()), sample["label"].to_numpy())
 
 
-def score(documents: DataFrame, model: Discriminant) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) for the whole ``text``."""
+def score(documents: DataFrame, model: Discriminant, column: str = "score") -> DataFrame:
+    """Add ``score``, or ``column`` (0 to 1, higher is better) for the whole ``text``."""
 
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([statistics(t) for t in texts]))) if len(texts) else pd.Series(dtype=float)
 
     scored = F.pandas_udf(of, "double").asNondeterministic()
-    return documents.withColumn("score", scored(F.col("text").cast("binary")))
+    return documents.withColumn(column, scored(F.col("text").cast("binary")))
 
 
 def _measure(texts: pd.Series) -> pd.Series:

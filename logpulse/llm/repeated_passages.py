@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import cut_lineage, sample_at_most
+from logpulse.llm.common import cut_lineage, sample_at_most, unused_name
 
 LENGTH = 100
 TOKEN = 20
@@ -326,8 +326,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         texts = texts.map(lambda text: text or b"", na_action=None)
         return texts.combine(spans, lambda text, own: without(text, merged(own, len(text))).decode(errors="ignore"))
 
-    found = documents.join(find_repeats(documents, length), "doc_id", "left")
-    rest = F.pandas_udf(cut, "string").asNondeterministic()(F.col("text").cast("binary"), "spans")
-    found = found.withColumn("_rest", F.when(F.col("spans").isNotNull(), rest))
-    found = found.where("spans IS NULL OR _rest RLIKE '[^ \\\\s]'")
-    return found.withColumn("text", F.coalesce("_rest", "text")).select(*documents.columns)
+    spans, rest = unused_name(documents, "spans"), unused_name(documents, "rest")
+    found = documents.join(find_repeats(documents, length).withColumnRenamed("spans", spans), "doc_id", "left")
+    left = F.pandas_udf(cut, "string").asNondeterministic()(F.col("text").cast("binary"), spans)
+    found = found.withColumn(rest, F.when(F.col(spans).isNotNull(), left))
+    found = found.where(F.col(spans).isNull() | F.col(rest).rlike(r"[^ \s]"))
+    return found.withColumn("text", F.coalesce(rest, "text")).select(*documents.columns)

@@ -83,8 +83,10 @@ def test_classifiers_on_odd_texts(spark):
     docs = odd_rows(spark).withColumnRenamed("source", "score")
     scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels)).collect()
     assert len(scored) == docs.count() and all(0 <= r.score <= 1 for r in scored)
-    with pytest.raises(ValueError):
-        quality_classifier.fit(docs.limit(0), labels)
+    for few in (labels.limit(0), labels.where("label = 1")):  # nothing tells good from bad
+        model = quality_classifier.fit(docs, few)
+        assert {r.certainty for r in quality_classifier.score(docs, model, "certainty").collect()} == {0.5}
+    assert quality_classifier.score(docs.limit(0), quality_classifier.fit(docs.limit(0), labels)).count() == 0
     model = language_id.fit(docs)
     found = {r.doc_id: r for r in language_id.predict(docs, model).collect()}
     assert [found[n].lang_pred for n in (0, 1, 2, 4)] == ["und"] * 4 and found[3].lang_pred == "en"
@@ -146,6 +148,63 @@ def test_license_notices_over_several_lines_and_side_by_side(spark):
     assert len(got[5].notices) == sum(map(len, license_scan.NOTICES.values())) and got[1].notices[0].line == 1
 
 
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list
+of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission.
+"""
+GNU_TEXT = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+
+
+def test_standard_headers_and_license_texts_are_found():
+    index = license_scan.NoticeIndex(license_scan.NOTICES)
+    expected = {
+        BSD_TEXT.format(""): ["BSD", "BSD-2-Clause"],
+        BSD_TEXT.format(ENDORSEMENT): ["BSD", "BSD-3-Clause"],
+        GNU_TEXT.format("", 3): ["GPL-3.0"],
+        GNU_TEXT.format("", 2): ["GPL-2.0"],
+        GNU_TEXT.format("Lesser ", "2.1"): ["LGPL-2.1"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE "
+        'IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': ["ISC"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby "
+        'granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': ["0BSD"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "You may not redistribute this text. The license plate read GPL 3 and the public domain was closed.": [],
+    }
+    for text, licenses in expected.items():
+        assert sorted({one["license"] for one in index.find(text)}) == licenses, text
+
+
+def test_compression_ranks_every_notice_within_other_words():
+    # Invented words around each notice, at random distances.
+    index, rng = license_scan.NoticeIndex(license_scan.NOTICES), random.Random(12)
+    for notice in index.notices * 20:
+        own = [word for unit in notice.units for word in unit]
+        words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(rng.randint(0, 60))]
+        at = rng.randint(0, len(words))
+        assert notice in [one for _, one in index.ranked(words[:at] + own + words[at:])]
+
+
+def test_licenses_of_no_documents_and_beside_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.", 5)], "doc_id long, text string, licenses int")
+    assert [r.licenses for r in license_scan.find_licenses(docs).collect()] == [["MIT"]]
+    assert license_scan.find_licenses(docs.limit(0)).count() == 0
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<!DOCTYPE html><title>T</title><nav><ul><li><a href=x>Home</a></li></ul></nav><script>if (a<b) '<p>no</p>'</script>"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm import decontamination, near_duplicates, quality_classifier, repeated_passages
-from logpulse.llm.common import read_table
+from logpulse.llm.common import read_table, unused_name
 from logpulse.llm.queries import mix_documents
 from logpulse.sources.workspace import new_work_dir
 
@@ -20,8 +20,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that a classifier learnt from the labels table rejects."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_classifier.fit(docs.select("doc_id", "text"), labels)
-    scored = quality_classifier.score(docs, model)
-    return scored.where(F.col("score") >= quality_classifier.THRESHOLD).select(*docs.columns)
+    column = unused_name(docs, "score")
+    scored = quality_classifier.score(docs, model, column)
+    return scored.where(F.col(column) >= quality_classifier.THRESHOLD).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A rule names a host and the start of a path, such as ``example.net/en/``, and
 holds for the host and all its subdomains. The longest rule that fits decides.
 Where none fits, an Aho-Corasick automaton looks for terms that stand alone
 (no letter or digit beside them) in host and path. One strict term rejects a
-URL; soft terms reject it when several different ones occur.
+URL; soft terms reject it when several different ones occur. Words with a harmless
+meaning, such as slots, are strict only as part of a longer term.
 """
 
 from __future__ import annotations
@@ -16,15 +17,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Words that name unwanted sites and hardly anything else.
+UNWANTED_WORDS = (
+    "bangbros", "blackjack", "brazzers", "camgirl", "camgirls", "camsex", "casino", "cialis", "deepfakes",
+    "gangbang", "hentai", "hotwife", "kamagra", "levitra", "milf", "milfs", "onlyfans", "pokies",
+    "porn", "porno", "pornhub", "pornstar", "pornstars", "sexcam", "sexcams", "sexshop", "sportsbook",
+    "sportsbooks", "swingers", "tramadol", "upskirt", "viagra", "warez", "xhamster", "xnxx", "xvideos", "xxx",
+)
+#: Harmless words that name unwanted sites when one of the first list stands before one of
+#: the second, joined, with a hyphen or with an underscore.
+UNWANTED_PAIRS = (
+    (("free", "live", "hot", "teen", "amateur"), ("sex", "nudes", "cams", "escorts", "webcams")),
+    (("adult", "sex"), ("cams", "chat", "dating", "movies", "shop", "toys", "tube", "videos")),
+    (("online", "free", "best", "real-money"), ("slots", "poker", "roulette", "bingo", "betting", "gambling")),
+    (("payday", "instant", "no-credit-check"), ("loan", "loans", "cash")),
+    (("cheap", "buy", "order"), ("pills", "meds", "followers", "likes", "essays", "backlinks")),
+    (("bitcoin", "crypto"), ("doubler", "giveaway")),
+    (("replica", "fake"), ("watches", "rolex", "handbags", "passport", "diploma")),
+    (("weight-loss", "diet"), ("pills", "miracle")),
+    (("keygen", "crack", "serial"), ("download", "full-version")),
+)
 STRICT_TERMS = (
-    "bitcoin-doubler", "camgirls", "casino", "escort", "escorts", "hentai", "nude", "nudes",
-    "payday-loan", "payday-loans", "poker", "porn", "porno", "roulette", "sex", "slots", "spam",
-    "torrent", "torrents", "viagra", "warez", "xxx",
+    *UNWANTED_WORDS,
+    *(
+        first + between + second
+        for firsts, seconds in UNWANTED_PAIRS
+        for first in firsts
+        for second in seconds
+        for between in ("", "-", "_")
+    ),
 )  # one of them is enough
 SOFT_TERMS = (
-    "ad", "ads", "adult", "banner", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "dating",
-    "deal", "deals", "free", "hot", "jackpot", "keygen", "loan", "loans", "pills", "popup", "promo",
-    "replica", "serial", "singles", "track", "tracker", "tracking", "win", "winner", "x",
+    "ads", "adserver", "banner", "bet", "bets", "betting", "bonus", "cheap", "clickbait", "crack", "cracked", "escort",
+    "escorts", "free", "gambling", "hookup", "hookups", "jackpot", "keygen", "loans", "nude", "nudes", "pills", "poker",
+    "popup", "popunder", "promo", "replica", "roulette", "singles", "slots", "spam", "torrent", "torrents", "win", "winner",
 )  # terms that are harmless alone
 SOFT_LIMIT = 2
 VERDICT_TYPE = "struct<host: string, path: string, rule: string, verdict: string>"

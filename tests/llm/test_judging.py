@@ -114,6 +114,33 @@ def test_url_rules_and_terms(spark):
     assert got == cases
 
 
+def test_addresses_with_harmless_look_alikes_are_allowed(spark):
+    # Invented addresses.
+    harmless = [
+        "health.example.org/sex-education", "www.middle-sex.gov/", "example.org/wiki/Slots_(computing)", "essex.example.org/",
+        "cars.example.com/ford/escort", "example.org/free-software", "example.edu/adult-education", "example.org/music/free-track/5",
+        "example.org/blog/how-to-stop-spam", "scunthorpe.example.org/analysis", "example.org/torrent-de-pareis",
+    ]
+    unwanted = [
+        "free-slots.example.com/", "example.com/onlinepoker", "example.org/buy_followers", "example.com/en/payday-loans/now",
+        "a.example.com/XXX/1", "example.org/escorts/singles", "example.com/real-money-roulette",
+    ]
+    pages = spark.createDataFrame([(f"http://{address}",) for address in harmless + unwanted], "url string")
+    blocked = {r.url.partition("://")[2] for r in url_filter.judge_urls(pages, {}).where("verdict = 'block'").collect()}
+    assert blocked == set(unwanted)
+    assert url_filter.judge_urls(pages.limit(0), {}).count() == 0
+
+
+def test_terms_match_a_plain_search():
+    rng, strict, soft = random.Random(13), ("casino", "a-b"), ("free", "win", "b")
+    terms = url_filter.automaton(strict, soft)
+    for _ in range(2000):
+        address = "".join(rng.choices(["casino", "a", "b", "-", "/", "free", "win", "é", "_", "."], k=rng.randint(0, 9)))
+        found = {t for t in strict + soft if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", address)}
+        rejected = bool(found & set(strict)) or len(found) >= 2
+        assert url_filter.is_rejected(address, terms, 2) == rejected, address
+
+
 def test_licenses_are_told_apart(spark):
     texts = {
         1: "intro\nThis work is licensed under the GNU General Public License, version 3.",

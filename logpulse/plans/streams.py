@@ -22,7 +22,7 @@ from logpulse.plans.tables import write_reports
 from logpulse.sources.files import append_requests, read_requests
 from logpulse.sources.topics import read_message_stream, write_message_files
 from logpulse.sources.workspace import new_work_dir
-from logpulse.streaming import alerts, ingest
+from logpulse.streaming import alerts, ingest, referrers
 from logpulse.streaming import reports as running
 
 log = logging.getLogger("logpulse")
@@ -159,6 +159,17 @@ def scanner_alerts(stored: DataFrame, work_dir: str) -> DataFrame:
     return stored.sparkSession.read.parquet(f"{work_dir}/alerts")
 
 
+def checked_referrers(
+    spark: SparkSession, message_folder: str, work_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """404s that name a referring page, each with the host's latest view of that page, to
+    tell followed links from forged referrers. A later call with the same folders goes
+    on where this one stopped."""
+    source = read_message_stream(spark, message_folder, files_per_trigger)
+    ingest.drain(referrers.start_referrer_check(source, f"{work_dir}/matches", f"{work_dir}/checkpoint"))
+    return referrers.latest_matches(spark, f"{work_dir}/matches")
+
+
 def ingest_progress(spark: SparkSession, message_folder: str, work_dir: str) -> DataFrame:
     """Rows ingested per trigger and in total while draining one message
     file per trigger (the consumer's progress log)."""

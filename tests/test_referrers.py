@@ -8,6 +8,8 @@ import pytest
 
 from logpulse.functions import seconds_text
 from logpulse.plans import streams
+from logpulse.sources.topics import read_message_stream
+from logpulse.streaming import ingest, referrers
 from tests.conftest import canon
 
 HOSTS = ("192.0.2.1", "192.0.2.1", "192.0.2.2", "-")
@@ -47,3 +49,21 @@ def test_views_and_failures_meet_in_any_order(spark, scratch, parts):
     times = spark.createDataFrame(plain_matches(rows), "host string, page string, endpoint string, a long, b long")
     expected = times.select("host", "page", "endpoint", seconds_text("a"), seconds_text("b")).collect()
     assert any(row[-1] for row in expected) and canon(found.collect()) == canon(expected)
+
+
+def test_a_trigger_keeps_no_state_and_counts_once_when_repeated(spark, scratch):
+    # Made-up lines: a view, and a failure that names it as referrer.
+    line = '192.0.2.1 - - [2026-03-01 10:00:0{}] "GET {} HTTP/1.1" {} 5 "{}" "agent"'
+    lines = [line.format(1, "/a", 200, "-"), line.format(2, "/b", 404, "http://h.example/a")]
+    text = spark.createDataFrame([(n, one) for n, one in enumerate(lines)], "n long, line string")
+    text.selectExpr(
+        "CAST(NULL AS BINARY) AS key", "CAST(line AS BINARY) AS value", "'t' AS topic", "0 AS partition", "n AS offset",
+        "TIMESTAMP '2026-03-01' AS timestamp", "0 AS timestampType",
+    ).write.parquet(f"{scratch}/messages")
+    # The second checkpoint knows nothing of the first trigger, as after a stop before its commit.
+    for checkpoint in ("first", "second"):
+        source = read_message_stream(spark, f"{scratch}/messages")
+        progress = ingest.drain(referrers.start_referrer_check(source, f"{scratch}/out", f"{scratch}/{checkpoint}"))
+        assert [list(trigger.stateOperators) for trigger in progress] == [[]]
+        found = [tuple(row) for row in referrers.latest_matches(spark, f"{scratch}/out").collect()]
+        assert found == [("192.0.2.1", "/a", "/b", "2026-03-01 10:00:02", "2026-03-01 10:00:01")]

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from logpulse.operators.analytics import host_rows
 from logpulse.sources.workspace import checkpoint_root, read_back
 
+CHECKPOINT_STEPS = 10
+LINKS_PER_TASK = 100_000
+
 
 def endpoint_transitions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Weighted edges between endpoints of consecutive rows in host visits;
@@ -57,57 +60,66 @@ def pagerank(
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges``
     (``src, dst, weight``); dangling nodes spread their rank evenly.
 
-    Power iteration as Spark jobs until no rank moves by more than
-    ``tolerance``. Each step joins the previous ranks with the out-links
-    and sums by target; the convergence check
-    also returns the dangling rank mass used by the next step. The ranks of
-    each step, one row per node, are checkpointed to the shared folder, so
-    plans stay small and a lost executor costs one step."""
+    What dangling nodes spread reaches all nodes alike, so ranks are in proportion to
+    the values v(b) = 1 + damping * sum of v(a) * share(a, b), and a node without
+    in-links has the value 1. The others are iterated as Spark jobs, each solved for its
+    own self-link, until no rank moves by more than ``tolerance``.
+
+    Links keep their place over all steps, partitioned by source and with numbers for
+    nodes; a step exchanges one number pair per value and link at most. Values are
+    checkpointed to the shared folder every :data:`CHECKPOINT_STEPS` steps, so plans
+    stay small and a lost executor costs those steps."""
     checkpoint_root(nodes.sparkSession)
+    n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
-        .checkpoint(eager=True)
-    )
-    graph = (
-        nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.col("out").isNull().alias("dangling"))
-        .checkpoint(eager=True)
-    )
-    stats = graph.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
-    n, dangling_nodes = stats[0], stats[1]
-    if n == 0:
-        return graph.select("node", F.lit(0.0).alias("rank"))
-    ranks = graph.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = dangling_nodes / n
-    base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        # An inner join, so that adaptive execution can split an endpoint with very many links.
-        sent = ranks.join(links, ranks["node"] == links["src"]).select(
-            F.col("dst").alias("target"),
-            (F.col("rank") * F.col("share")).alias("flow"),
-            F.lit(None).cast("double").alias("old"),
-            F.lit(None).cast("boolean").alias("dangling"),
+    shares = edges.join(out_weight, "src").select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share"))
+    own = F.sum(F.when(F.col("src") == F.col("dst"), F.col("share")).otherwise(0.0))
+    reached = shares.groupBy(F.col("dst").alias("node")).agg((1 / (1 - own)).alias("scale"))
+    reached = reached.withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    links = _numbered_links(shares, reached)
+    stored, values = reached, reached.select("id", F.col("scale").alias("value"))
+    count, total = values.agg(F.count("*"), F.sum("value")).first()
+    rest = n - count
+    total = rest + (total or 0.0)
+    for step in range(1, max_iterations + 1):
+        sent = values.join(links, values["id"] == links["src"])
+        new = sent.groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("value") * F.col("share") + F.col("fixed")).alias("value"),
+            F.max(F.when(F.col("src") == F.col("dst"), F.col("value"))).alias("old"),
         )
-        flows = sent.union(ranks.select("node", F.lit(0.0), "rank", "dangling"))
-        rank = F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling_mass / n))
-        new = (
-            flows.groupBy("target")
-            .agg(F.sum("flow").alias("inflow"), F.max("old").alias("old"), F.bool_or("dangling").alias("dangling"))
-            .select(F.col("target").alias("node"), "dangling", "old", rank.alias("rank"))
-        )
-        new = new.checkpoint(eager=True)
-        check = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
-        ).first()
-        ranks = new.drop("old")
-        dangling_mass = check[1] or 0.0
-        if check[0] is None or check[0] <= tolerance:
-            return ranks.select("node", "rank")
+        new = new.checkpoint(eager=True) if step % CHECKPOINT_STEPS == 0 else new.persist()
+        moved, top, sums = new.agg(F.max(F.abs(F.col("value") - F.col("old"))), F.max("value"), F.sum("value")).first()
+        stored.unpersist()
+        stored, values, before, total = new, new.select("id", "value"), total, rest + (sums or 0.0)
+        if not count or moved / total + top * abs(1 / total - 1 / before) <= tolerance:
+            values = values.checkpoint(eager=True)
+            stored.unpersist()
+            links.unpersist()
+            ranks = reached.join(values, "id").select("node", "value")
+            return nodes.join(ranks, "node", "left").select("node", (F.coalesce("value", F.lit(1.0)) / total).alias("rank"))
     raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} iterations")
 
 
+def _numbered_links(shares: DataFrame, reached: DataFrame) -> DataFrame:
+    """Links between the ids of ``reached``, cached by source: ``src, dst, share, fixed``.
+
+    Each node has one link to itself, with what doesn't change between steps: its own 1
+    and the shares of sources without in-links."""
+    targets = reached.select(F.col("node").alias("dst"), F.col("id").alias("to"), "scale")
+    sources = reached.select(F.col("node").alias("src"), "id")
+    links = shares.where(F.col("src") != F.col("dst")).join(targets, "dst").join(sources, "src", "left")
+    share, is_fixed = F.col("share") * F.col("scale"), F.col("id").isNull()
+    links = links.select(
+        F.coalesce("id", "to").alias("src"),
+        F.col("to").alias("dst"),
+        F.when(is_fixed, 0.0).otherwise(share).alias("share"),
+        F.when(is_fixed, share).otherwise(0.0).alias("fixed"),
+    ).union(reached.select("id", "id", F.lit(0.0), "scale"))
+    links = links.groupBy("src", "dst").agg(F.sum("share").alias("share"), F.sum("fixed").alias("fixed"))
+    links = links.checkpoint(eager=True)
+    return links.repartition(max(1, links.count() // LINKS_PER_TASK), "src").persist()
+
+
 def endpoint_rank(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """PageRank of endpoints over visit transitions: ``endpoint, rank``."""
     return _rank(*_endpoint_graph(requests, gap_seconds))
@@ -115,7 +127,8 @@ def endpoint_rank(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def _endpoint_graph(requests: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
     rows = host_rows(requests.where(F.col("endpoint") != ""))
-    return rows.select(F.col("endpoint").alias("node")).distinct(), transitions_from_rows(rows, gap_seconds)
+    edges = read_back(transitions_from_rows(rows, gap_seconds), "transitions")
+    return rows.select(F.col("endpoint").alias("node")).distinct(), edges
 
 
 def _rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -129,7 +142,6 @@ def top_ranked_endpoints(requests: DataFrame, k: int, gap_seconds: int = 1800) -
     Ranks are compared to 8 decimals, so that the order doesn't hang on the last
     steps of the iteration; equal ones go by endpoint."""
     nodes, edges = _endpoint_graph(requests, gap_seconds)
-    edges = read_back(edges, "transitions")
     order = F.round("rank", 8).desc(), F.col("endpoint")
     # Only k rows are left to number and to join.
     top = _rank(nodes, edges).orderBy(*order).limit(k)

@@ -65,6 +65,18 @@ def test_transitions_and_rank_match_brute_force(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_rank_settles_within_few_steps_beside_isolated_and_self_linked_pages(spark):
+    nodes = spark.createDataFrame([(one,) for one in ("/alone", "/self", "/a", "/b")], "node string")
+    edges = spark.createDataFrame([("/self", "/self", 3), ("/a", "/b", 1)], "src string, dst string, weight long")
+    # Before they are scaled to 1: an isolated page has 1, /self 1 / 0.15, and /b gets 0.85 from /a.
+    values = {"/alone": 1.0, "/self": 1 / 0.15, "/a": 1.0, "/b": 1.85}
+    got = {r["node"]: r["rank"] for r in graph.pagerank(nodes, edges, max_iterations=3).collect()}
+    assert set(got) == set(values)
+    assert all(abs(got[one] - values[one] / sum(values.values())) < 1e-9 for one in values)
+    unlinked = graph.pagerank(nodes, edges.where("weight > 3")).collect()
+    assert [r["rank"] for r in unlinked] == [0.25] * 4
+
+
 def test_host_clusters_cover_every_host(spark, sf001):
     from logpulse.plans.common import request_log
 

@@ -77,6 +77,18 @@ def test_rank_settles_within_few_steps_beside_isolated_and_self_linked_pages(spa
     assert [r["rank"] for r in unlinked] == [0.25] * 4
 
 
+def test_rank_needs_few_steps_among_pages_seen_once(spark):
+    rng = random.Random(4)
+    # Eight pages that all visits use, pages seen once or in a row between them, and reloads.
+    pages = [rng.choice([f"/hub/{rng.randrange(8)}", f"/once/{i}", f"/once/{i // 2}"]) for i in range(600)]
+    weights, ranks = _python_rank([("a.ex", t, page) for t, page in enumerate(pages)])
+    edges = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src string, dst string, weight long")
+    nodes = spark.createDataFrame([(page,) for page in ranks], "node string")
+    got = {r["node"]: r["rank"] for r in graph.pagerank(nodes, edges, max_iterations=30).collect()}
+    assert set(got) == set(ranks)
+    assert max(abs(got[page] - ranks[page]) for page in ranks) < 1e-9
+
+
 def test_host_clusters_cover_every_host(spark, sf001):
     from logpulse.plans.common import request_log
 

@@ -56,8 +56,14 @@ def ingest_messages_once_each(spark: SparkSession, message_folder: str, work_dir
 
 
 def ingest_log_folder(spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Drain plain-text log files from a folder: strip, parse, gate, append."""
+    """Drain plain-text log files from a folder: strip, parse, gate, append.
+
+    Spark reads a log file of common size in one or two tasks. With few files in a
+    trigger, their lines are dealt to all cores, since parsing takes longest."""
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true").text(log_folder)
+    cores = spark.sparkContext.defaultParallelism
+    if files_per_trigger < cores:
+        lines = lines.repartition(cores)
     ingest.drain(
         ingest.start_line_ingest(lines, f"{work_dir}/requests", f"{work_dir}/checkpoint", processing_time=None)
     )

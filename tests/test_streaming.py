@@ -105,6 +105,18 @@ def test_log_folder_ingest_and_progress(spark, scratch):
     assert sum(r["rows"] for r in progress) == progress[0]["table_rows"] == framing.parse_messages(messages).count()
 
 
+def test_lines_of_one_log_file_are_parsed_by_several_tasks(spark, tmp_path):
+    from logpulse.operators.parsing import ingest_lines
+
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "access.log").write_text("\n".join(LINES) + "\n")
+    got = streams.ingest_log_folder(spark, str(tmp_path / "logs"), str(tmp_path / "work"))
+    lines = spark.createDataFrame([(s,) for s in LINES], "line string")
+    assert canon(got.collect()) == canon(ingest_lines(lines).collect())
+    # Every task that had rows wrote a file of its own.
+    assert len(got.inputFiles()) == spark.sparkContext.defaultParallelism > 1
+
+
 def test_running_top_endpoint_merges_leaders_across_triggers_and_restarts(spark, scratch):
     messages = _messages(spark, LINES, 3, copies=1)
     _write_files(messages.where(F.col("offset") < 20), f"{scratch}/in", 4)
